@@ -58,7 +58,8 @@ def root_namespace(value: Column) -> Column:
 def parse_documents(versions: DataFrame, keep_value: bool = False) -> DataFrame:
     """Parse each version's ``value`` once.
 
-    Adds ``doc`` (typed tree, NULL for malformed text), ``malformed``,
+    Adds ``content_hash`` (SHA-256 of the text, identifying versions that
+    share path and time), ``doc`` (typed tree, NULL for malformed text), ``malformed``,
     ``_corrupt_record`` (raw text of malformed rows only), ``root_element`` and
     ``is_clinical`` (well-formed with root ``ClinicalDocument`` in the HL7 v3
     namespace).  ``value`` is dropped unless ``keep_value``.
@@ -66,6 +67,7 @@ def parse_documents(versions: DataFrame, keep_value: bool = False) -> DataFrame:
     apply_required_conf(versions.sparkSession)
     parsed = F.from_xml(F.col("value"), cda_schema(), XML_OPTIONS)
     out = (versions
+           .withColumn("content_hash", F.sha2(F.col("value"), 256))
            .withColumn("_parsed", parsed)
            .withColumn("malformed", F.col("_parsed")[CORRUPT_FIELD].isNotNull())
            .withColumn(CORRUPT_FIELD, F.col("_parsed")[CORRUPT_FIELD])

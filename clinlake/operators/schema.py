@@ -25,7 +25,7 @@ XML_OPTIONS = {
     "attributePrefix": "_",
     "valueTag": "_text",
     "ignoreNamespace": "true",
-    "ignoreSurroundingSpaces": "true",
+    "ignoreSurroundingSpaces": "false",
 }
 
 

@@ -64,6 +64,24 @@ def parsed_versions(spark: SparkSession, base: str, reuse: bool = True) -> DataF
     return parsed
 
 
+def derived(spark: SparkSession, base: str, name: str, build) -> DataFrame:
+    """A frame computed from the parsed corpus of ``base`` once per application.
+
+    ``build`` maps the parsed corpus to the frame; the result is materialised
+    like the corpus itself, so reports sharing a fact table extract it once.
+    """
+    path = listing_path(base)
+    key = (spark.sparkContext.applicationId, path, _stamp(path), name)
+    with _LOCK:
+        hit = _CACHE.get(key)
+    if hit is not None:
+        return hit
+    frame = _materialise(spark, build(parsed_versions(spark, base)))
+    with _LOCK:
+        _CACHE[key] = frame
+    return frame
+
+
 def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)

@@ -67,23 +67,24 @@ def _facts(parsed: DataFrame, extractors: dict, mode: str, header: dict[str, Col
 
 def observation_facts(parsed: DataFrame, kinds: list[str] | None = None,
                       mode: str = COMPLETE, with_header: bool = False,
-                      table: str = "observations") -> DataFrame:
+                      table: str = "observations", keep_extra: list[str] = ()) -> DataFrame:
     """Observation facts of the chosen kinds, one row per fact, in document order."""
     kinds = kinds or list(OBSERVATION_EXTRACTORS)
     extractors = {k: OBSERVATION_EXTRACTORS[k] for k in kinds}
     base = clinical(parsed) if mode == COMPLETE else well_formed(parsed)
     header = header_columns(_doc(), mode, table) if with_header else None
-    return _facts(base, extractors, mode, header, VERSION_COLS + ["file_name"])
+    return _facts(base, extractors, mode, header, VERSION_COLS + ["file_name", *keep_extra])
 
 
 def procedure_facts(parsed: DataFrame, kinds: list[str] | None = None,
-                    mode: str = COMPLETE, with_header: bool = False) -> DataFrame:
+                    mode: str = COMPLETE, with_header: bool = False,
+                    keep_extra: list[str] = ()) -> DataFrame:
     """Procedure facts of the chosen kinds, one row per fact, in document order."""
     kinds = kinds or list(PROCEDURE_EXTRACTORS)
     extractors = {k: PROCEDURE_EXTRACTORS[k] for k in kinds}
     base = clinical(parsed) if mode == COMPLETE else well_formed(parsed)
     header = header_columns(_doc(), mode, "procedures") if with_header else None
-    return _facts(base, extractors, mode, header, VERSION_COLS + ["file_name"])
+    return _facts(base, extractors, mode, header, VERSION_COLS + ["file_name", *keep_extra])
 
 
 EXTRACTOR_COLS_OBS = VERSION_COLS + FACT_SECTION_COLS + ["data_type", "fact_position"] + OBS_FIELDS

@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,8 +56,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder.  The setting belongs to the cluster; it must be set before a job
     that writes is run.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single-machine session shares its local disk with itself.
+        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="clinlake-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
