@@ -254,42 +254,48 @@ def xml_path_values(spark: SparkSession, base: str, paths: list[str] | None = No
     return path_values(corpus.versions(spark, base), paths or DEFAULT_PATHS)
 
 
-def version_fact_counts(parsed: DataFrame) -> DataFrame:
-    """Per well-formed version: coded facts of each type under both selection modes.
+ALL_KINDS = list(X.OBSERVATION_EXTRACTORS) + list(X.PROCEDURE_EXTRACTORS)
 
-    Counted from each document's fact arrays directly - no explode, no shuffle.
-    Complete counts are zero for versions that are not clinical documents.
-    """
-    doc = F.col("doc")
-    cols = [*VERSION_ID, "is_clinical"]
-    out = []
-    for mode in (X.COMPLETE, X.REFERENCE):
-        secs = X.sections(doc, mode)
-        for kind, fn in {**X.OBSERVATION_EXTRACTORS, **X.PROCEDURE_EXTRACTORS}.items():
-            code = "obs_code" if kind in X.OBSERVATION_EXTRACTORS else "proc_code"
-            n = F.size(F.filter(fn(secs, mode), _has(code)))
-            if mode == X.COMPLETE:
-                n = F.when(F.col("is_clinical"), n).otherwise(F.lit(0))
-            out.append(n.cast("long").alias(f"{mode}:{kind}"))
-    return corpus.well_formed(parsed).select(*cols, *out)
+
+def _coded_counts(frames: list[DataFrame], code_cols: list[str], name: str) -> DataFrame:
+    parts = [f.filter(F.col(c).isNotNull()).select(*VERSION_ID, "data_type")
+             for f, c in zip(frames, code_cols)]
+    rows = parts[0].unionByName(parts[1])
+    return rows.groupBy(*VERSION_ID, "data_type").agg(F.count(F.lit(1)).alias(name))
 
 
-def _has(code: str):
-    return lambda f: F.coalesce(F.length(f[code]) > 0, F.lit(False))
+def version_fact_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per well-formed version and fact type: coded facts under both selection modes.
+
+    One row per version and each of the seven types.  Counts come from the
+    shared fact frames, grouped per version (a partial aggregation over facts,
+    much smaller than the documents); complete counts are zero for versions
+    that are not clinical documents.
+    """
+    def build(parsed: DataFrame) -> DataFrame:
+        complete = _coded_counts([observations_complete_frame(spark, base),
+                                  procedures_complete_frame(spark, base)],
+                                 ["obs_code", "proc_code"], "complete_facts")
+        reference = _coded_counts([observations_reference_frame(spark, base),
+                                   procedures_reference_frame(spark, base)],
+                                  ["obs_code", "proc_code"], "reference_facts")
+        versions = corpus.well_formed(parsed).select(
+            *VERSION_ID, "file_size", F.explode(F.array(*[F.lit(k) for k in ALL_KINDS]))
+            .alias("data_type"))
+        key = [*VERSION_ID, "data_type"]
+        return (versions.join(complete, key, "left").join(reference, key, "left")
+                .select(*key, "file_size",
+                        F.coalesce("complete_facts", F.lit(0)).cast("long").alias("complete_facts"),
+                        F.coalesce("reference_facts", F.lit(0)).cast("long").alias("reference_facts")))
+    return corpus.derived(spark, base, "version_fact_counts", build)
 
 
 def document_fact_counts(spark: SparkSession, base: str) -> DataFrame:
     """Facts of each type per version under both modes, exposing silently dropped facts."""
-    counts = version_fact_counts(corpus.parsed_versions(spark, base))
-    kinds = list(X.OBSERVATION_EXTRACTORS) + list(X.PROCEDURE_EXTRACTORS)
-    rows = F.array(*[F.struct(F.lit(k).alias("data_type"),
-                              F.col(f"`{X.COMPLETE}:{k}`").alias("complete_facts"),
-                              F.col(f"`{X.REFERENCE}:{k}`").alias("reference_facts"))
-                     for k in kinds])
-    return (counts.select("file_path", "file_modification_time", F.explode(rows).alias("r"))
-            .select("file_path", "file_modification_time", "r.data_type", "r.complete_facts",
-                    "r.reference_facts",
-                    (F.col("r.complete_facts") - F.col("r.reference_facts")).alias("dropped")))
+    counts = version_fact_counts(spark, base)
+    return counts.select("file_path", "file_modification_time", "data_type", "complete_facts",
+                         "reference_facts",
+                         (F.col("complete_facts") - F.col("reference_facts")).alias("dropped"))
 
 
 def source_of(df: DataFrame) -> DataFrame:

@@ -182,10 +182,8 @@ def duplicate_file_contents(spark: SparkSession, base: str) -> DataFrame:
 def published_quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     """Versions and bytes per load day and outcome: malformed, foreign, no_facts, with_facts."""
     parsed = corpus.parsed_versions(spark, base)
-    counts = E.version_fact_counts(parsed)
-    ref_cols = [c for c in counts.columns if c.startswith("reference:")]
-    total = sum((F.col(f"`{c}`") for c in ref_cols), F.lit(0))
-    facts = counts.select(*E.VERSION_ID, total.alias("reference_facts"))
+    facts = (E.version_fact_counts(spark, base).groupBy(*E.VERSION_ID)
+             .agg(F.sum("reference_facts").alias("reference_facts")))
     joined = parsed.select(*E.VERSION_ID, "file_size", "malformed", "is_clinical").join(
         facts, E.VERSION_ID, "left")
     outcome = (F.when(F.col("malformed"), "malformed")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.text import landing_source, normalize_org, plain_decimal, strip_ws
 from clinlake.operators import extract as X
+from clinlake.plans import corpus
 from clinlake.plans import extraction as E
 from clinlake.plans import tables as T
 
@@ -23,11 +24,6 @@ def _headers(spark: SparkSession, base: str) -> DataFrame:
     return E.header_frame(spark, base)
 
 
-def _latest_first(date: str) -> Column:
-    """Ordering value putting the latest ``date`` first and NULL dates last."""
-    return F.struct(F.col(date).isNotNull(), F.col(date))
-
-
 # --------------------------------------------------------------------------- patients
 
 def patient_index(spark: SparkSession, base: str) -> DataFrame:
@@ -296,12 +292,9 @@ def delivery_lag_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def resent_documents(spark: SparkSession, base: str) -> DataFrame:
     """Files delivered in two or more versions: time span and fact counts first and last."""
-    from clinlake.plans import corpus
     parsed = corpus.parsed_versions(spark, base)
-    counts = E.version_fact_counts(parsed)
-    complete = [c for c in counts.columns if c.startswith("complete:")]
-    total = sum((F.col(f"`{c}`") for c in complete), F.lit(0))
-    facts = counts.select(*E.VERSION_ID, total.alias("facts"))
+    facts = (E.version_fact_counts(spark, base).groupBy(*E.VERSION_ID)
+             .agg(F.sum("complete_facts").alias("facts")))
     versions = (parsed.select(*E.VERSION_ID).join(facts, E.VERSION_ID, "left")
                 .withColumn("facts", F.coalesce("facts", F.lit(0)).cast("long")))
     per_time = versions.groupBy("file_path", "file_modification_time").agg(
