@@ -25,7 +25,7 @@ OBS_KEY = ["title", "document_date", "author_org", "obs_id"]
 PROC_KEY = ["title", "document_date", "author_org", "proc_id"]
 COMPLETE_KEY = ["title", "document_date", "author_org", "patient_id", "fact_key"]
 
-DEFAULT_AS_OF = dt.datetime(2025, 6, 30, 23, 59, 59)
+DEFAULT_AS_OF = dt.datetime(2025, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
 
 
 def _obs_order() -> list[Column]:
