@@ -37,11 +37,28 @@ def _stamp(path: str) -> tuple:
         return ()
 
 
+def listing(spark: SparkSession, base: str) -> DataFrame:
+    """Every listed row of the listing in ``base`` (repeats included)."""
+    return read_listing(spark, listing_path(base))
+
+
 def versions(spark: SparkSession, base: str) -> DataFrame:
     """Distinct file versions of the listing in ``base``, raw text included."""
     return distinct_versions(read_listing(spark, listing_path(base)))
 
 
+def parse_listing(listing: DataFrame) -> DataFrame:
+    """Parse every listed row, then keep one row per distinct version.
+
+    Parsing is a map-side step, so repeated listings are parsed before they
+    are removed; in exchange the de-duplicating shuffle moves the parsed tree
+    and a content hash instead of the raw text (which carries markup and
+    embedded attachments the tree does not keep).
+    """
+    return parse_documents(listing).dropDuplicates(
+        ["file_path", "file_modification_time", "content_hash"])
+
+
 def parsed_versions(spark: SparkSession, base: str, reuse: bool = True) -> DataFrame:
     """Distinct versions of the listing in ``base``, parsed once.
 
@@ -55,7 +72,7 @@ def parsed_versions(spark: SparkSession, base: str, reuse: bool = True) -> DataF
             hit = _CACHE.get(key)
         if hit is not None:
             return hit
-    parsed = parse_documents(versions(spark, base))
+    parsed = parse_listing(read_listing(spark, path))
     if not reuse:
         return parsed
     parsed = _materialise(spark, parsed)

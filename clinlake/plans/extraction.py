@@ -223,7 +223,7 @@ DEFAULT_PATHS = [
 
 
 def path_values(versions: DataFrame, paths: list[str]) -> DataFrame:
-    """Read ``a/b/@c`` paths from every clinical version as text.
+    """Read ``a/b/@c`` paths from every clinical version of a listing as text.
 
     A schema holding just the requested branches is built from the paths, so
     Spark's XML reader fills nothing else.  One row per version and path:
@@ -236,6 +236,9 @@ def path_values(versions: DataFrame, paths: list[str]) -> DataFrame:
         F.col("t")[CORRUPT_FIELD].isNull()
         & (root_element(F.col("value")) == CDA_ROOT)
         & (F.coalesce(root_namespace(F.col("value")) == CDA_NAMESPACE, F.lit(False))))
+    # Repeated listings are dropped after the narrow parse, so the text never shuffles.
+    clinical = (clinical.withColumn("_h", F.sha2("value", 256)).drop("value")
+                .dropDuplicates(["file_path", "file_modification_time", "_h"]))
     items = []
     for path in paths:
         reached = occurrences(F.col("t"), path)
@@ -251,7 +254,7 @@ def path_values(versions: DataFrame, paths: list[str]) -> DataFrame:
 
 def xml_path_values(spark: SparkSession, base: str, paths: list[str] | None = None) -> DataFrame:
     """Chosen element or attribute paths of every clinical version, as text."""
-    return path_values(corpus.versions(spark, base), paths or DEFAULT_PATHS)
+    return path_values(corpus.listing(spark, base), paths or DEFAULT_PATHS)
 
 
 ALL_KINDS = list(X.OBSERVATION_EXTRACTORS) + list(X.PROCEDURE_EXTRACTORS)

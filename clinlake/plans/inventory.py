@@ -21,7 +21,8 @@ from clinlake.functions.text import landing_source
 from clinlake.operators.parse import CDA_NAMESPACE, CDA_ROOT, is_malformed, root_element, root_namespace
 from clinlake.plans import corpus
 
-PATH_ROWS = "source string, node_path string, nodes long, file_modification_time timestamp"
+PATH_ROWS = ("source string, version string, node_path string, nodes long, "
+             "file_modification_time timestamp")
 
 
 def node_paths(text: str) -> Counter:
@@ -54,27 +55,36 @@ def node_paths(text: str) -> Counter:
 
 def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out_source, out_path, out_nodes, out_time = [], [], [], []
-        for source, text, when in zip(batch["source"], batch["value"],
-                                      batch["file_modification_time"]):
+        out_source, out_version, out_path, out_nodes, out_time = [], [], [], [], []
+        for source, version, text, when in zip(batch["source"], batch["version"], batch["value"],
+                                               batch["file_modification_time"]):
             for path, n in node_paths(text).items():
                 out_source.append(source)
+                out_version.append(version)
                 out_path.append(path)
                 out_nodes.append(n)
                 out_time.append(when)
-        yield pd.DataFrame({"source": out_source, "node_path": out_path, "nodes": out_nodes,
-                            "file_modification_time": out_time})
+        yield pd.DataFrame({"source": out_source, "version": out_version, "node_path": out_path,
+                            "nodes": out_nodes, "file_modification_time": out_time})
 
 
-def path_inventory(versions: DataFrame) -> DataFrame:
-    """Per source and node path: documents, nodes, first and last modification time."""
+def path_inventory(listing: DataFrame) -> DataFrame:
+    """Per source and node path: documents, nodes, first and last modification time.
+
+    Documents are walked where they are read; a repeated listing of one
+    version yields the same path rows, which are dropped before aggregating,
+    so the raw text is never shuffled.
+    """
     value = F.col("value")
-    clinical = versions.filter(
+    clinical = listing.filter(
         ~is_malformed(value) & (root_element(value) == CDA_ROOT)
         & F.coalesce(root_namespace(value) == CDA_NAMESPACE, F.lit(False)))
-    rows = (clinical.select(landing_source("file_path").alias("source"), "value",
-                            "file_modification_time")
-            .mapInPandas(_walk, PATH_ROWS))
+    version = F.concat_ws("|", "file_path", F.col("file_modification_time").cast("string"),
+                          F.sha2(value, 256))
+    rows = (clinical.select(landing_source("file_path").alias("source"), version.alias("version"),
+                            "value", "file_modification_time")
+            .mapInPandas(_walk, PATH_ROWS)
+            .dropDuplicates(["version", "node_path"]))
     return rows.groupBy("source", "node_path").agg(
         F.count(F.lit(1)).alias("documents"),
         F.sum("nodes").alias("nodes"),
@@ -84,4 +94,4 @@ def path_inventory(versions: DataFrame) -> DataFrame:
 
 def xml_path_inventory(spark: SparkSession, base: str) -> DataFrame:
     """Every element and attribute path used across clinical documents, per source."""
-    return path_inventory(corpus.versions(spark, base))
+    return path_inventory(corpus.listing(spark, base))
