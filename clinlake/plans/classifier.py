@@ -1,17 +1,19 @@
 """Suggest LOINC section codes from section titles and narrative text.
 
-A Spark ML pipeline - tokenizer, hashed term frequencies, IDF weights and a
-multinomial logistic regression - is trained on the coded sections of all
-versions outside a fixed hold-out tenth (chosen by a hash of the file path,
-independent of content) and scores every section.  Training and scoring are
-distributed; nothing is collected.
+A Spark ML pipeline - hashed term frequencies, IDF weights and a multinomial
+logistic regression - is trained on the coded sections of all versions outside
+a fixed hold-out tenth (chosen by a hash of the file path, independent of
+content) and scores every section.  Title words and narrative words are kept
+apart as features, so the model can weigh a title word differently from the
+same word in free text.  Training and scoring are distributed; nothing is
+collected.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,18 @@ from clinlake.plans import corpus
 HOLDOUT_BUCKETS = 10
 
 
+def _words(text: F.Column, prefix: str) -> F.Column:
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
+    return F.transform(F.filter(words, lambda w: F.length(w) >= 2),
+                       lambda w: F.concat(F.lit(prefix), w))
+
+
 def section_texts(parsed: DataFrame) -> DataFrame:
-    """Sections of clinical versions with title and narrative text (markup removed)."""
+    """Sections of clinical versions with their title and narrative words.
+
+    ``tokens`` holds title words prefixed ``t:`` and narrative words (markup
+    removed) prefixed ``n:``.
+    """
     secs = corpus.clinical(parsed).select(
         "file_path", "file_modification_time",
         F.explode(X.sections(F.col("doc"), X.COMPLETE)).alias("sec"))
@@ -32,8 +44,7 @@ def section_texts(parsed: DataFrame) -> DataFrame:
     return secs.select(
         "file_path", "file_modification_time", F.col("sec.section_position"),
         F.col("sec.section_code"),
-        F.concat_ws(" ", F.coalesce(F.col("sec.section_title"), F.lit("")),
-                    F.coalesce(F.col("sec.section_title"), F.lit("")), plain).alias("text"))
+        F.concat(_words(F.col("sec.section_title"), "t:"), _words(plain, "n:")).alias("tokens"))
 
 
 def held_out(path_col: str = "file_path") -> F.Column:
@@ -42,19 +53,17 @@ def held_out(path_col: str = "file_path") -> F.Column:
 
 
 def train_and_score(sections: DataFrame, num_features: int = 1 << 16,
-                    max_iter: int = 50) -> DataFrame:
+                    max_iter: int = 30) -> DataFrame:
     """Fit on labelled training sections, score all sections."""
     data = sections.withColumn("held_out", held_out())
     train = data.filter(~F.col("held_out") & F.col("section_code").isNotNull())
     indexer = StringIndexer(inputCol="section_code", outputCol="label", handleInvalid="skip")
     pipeline = Pipeline(stages=[
         indexer,
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+",
-                       toLowercase=True, minTokenLength=2),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=1),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                           regParam=1e-4, family="multinomial"),
+                           regParam=1e-3, family="multinomial"),
     ])
     model = pipeline.fit(train)
     labels = model.stages[0].labelsArray[0]

@@ -1,11 +1,12 @@
 """The parsed corpus: distinct file versions of a listing, each parsed once.
 
 Every fact, header and quality job reads the same parsed versions.  Within one
-Spark application the parsed frame is materialised once per listing - into
-the shared checkpoint folder when one is configured (so a lost executor does
-not force a re-parse), otherwise in the block cache with disk spill - and
-reused by every later job.  Stale entries are detected through the listing
-file's size and modification time.
+Spark application the parsed frame (and each shared fact frame derived from
+it) is written once as Parquet into the shared checkpoint folder and read back
+by every later job.  That cuts the lineage (a lost executor never forces a
+re-parse) and, being columnar, lets each job read only the nested fields it
+needs.  Stale entries are detected through the listing file's size and
+modification time.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from __future__ import annotations
 import os
 import threading
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.operators.parse import distinct_versions, parse_documents
+from clinlake.session import scratch_dir
 from clinlake.sources.landing import read_listing, table_path
 
 _CACHE: dict[tuple, DataFrame] = {}
@@ -75,7 +76,7 @@ def parsed_versions(spark: SparkSession, base: str, reuse: bool = True) -> DataF
     parsed = parse_listing(read_listing(spark, path))
     if not reuse:
         return parsed
-    parsed = _materialise(spark, parsed)
+    parsed = _materialise(spark, parsed, "parsed")
     with _LOCK:
         _CACHE[key] = parsed
     return parsed
@@ -93,16 +94,16 @@ def derived(spark: SparkSession, base: str, name: str, build) -> DataFrame:
         hit = _CACHE.get(key)
     if hit is not None:
         return hit
-    frame = _materialise(spark, build(parsed_versions(spark, base)))
+    frame = _materialise(spark, build(parsed_versions(spark, base)), name)
     with _LOCK:
         _CACHE[key] = frame
     return frame
 
 
-def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = scratch_dir(spark, f"corpus-{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def clinical(parsed: DataFrame) -> DataFrame:
@@ -116,8 +117,6 @@ def well_formed(parsed: DataFrame) -> DataFrame:
 
 
 def clear_cache() -> None:
-    """Forget parsed corpora (their cached blocks are released)."""
+    """Forget materialised corpora; later jobs parse again."""
     with _LOCK:
-        for df in _CACHE.values():
-            df.unpersist()
         _CACHE.clear()
