@@ -82,5 +82,5 @@ def train_and_score(sections: DataFrame, num_features: int = 1 << 16,
 
 def section_code_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Learn section codes from titles and narrative; suggest codes for every section."""
-    texts = section_texts(corpus.parsed_versions(spark, base))
+    texts = corpus.derived(spark, base, "section_texts", section_texts)
     return train_and_score(texts)

@@ -56,10 +56,23 @@ def parse_listing(listing: DataFrame) -> DataFrame:
     and a content hash instead of the raw text (which carries markup and
     embedded attachments the tree does not keep).
     """
-    return parse_documents(listing).dropDuplicates(
+    return parse_documents(spread(listing)).dropDuplicates(
         ["file_path", "file_modification_time", "content_hash"])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a coarsely split input at least one partition per core.
+
+    A listing stored in a few large row groups would otherwise be parsed by a
+    few tasks.  Inputs that already have enough partitions - any large one -
+    are left as they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parsed_versions(spark: SparkSession, base: str, reuse: bool = True) -> DataFrame:
     """Distinct versions of the listing in ``base``, parsed once.
 
