@@ -28,6 +28,11 @@ COMPLETE_KEY = ["title", "document_date", "author_org", "patient_id", "fact_key"
 DEFAULT_AS_OF = dt.datetime(2025, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
 
 
+# Ties left after the ordering rules are broken by a hash of the row without its
+# load stamp, so every run (and the change feed) picks the same row.
+OBS_TIEBREAK = [c for c in FX.OBS_TABLE_COLS if c != "insert_date"]
+
+
 def _obs_order() -> list[Column]:
     return [preference("data_type", [X.LAB_RESULTS]), F.col("insert_date").desc_nulls_last()]
 
@@ -51,7 +56,8 @@ def prior_procedures(spark: SparkSession, base: str) -> DataFrame:
 def refresh_observations(target: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert observation facts: latest file wins per key, changes beat the target
     on equal time, LAB_RESULTS beats VITAL_SIGNS, later insert_date beats earlier."""
-    return upsert_latest(target, changes, OBS_KEY, "file_modification_time", _obs_order())
+    return upsert_latest(target, changes, OBS_KEY, "file_modification_time", _obs_order(),
+                         tiebreak=OBS_TIEBREAK)
 
 
 def refresh_procedures(target: DataFrame, changes: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ def refresh_procedures(target: DataFrame, changes: DataFrame) -> DataFrame:
 def reduce_observations_target(target: DataFrame) -> DataFrame:
     """The existing table reduced to one row per key by the refresh's own rule."""
     order = [F.col("file_modification_time").desc_nulls_last(), *_obs_order()]
-    return latest_by_key(target, OBS_KEY, order)
+    return latest_by_key(target, OBS_KEY, order, OBS_TIEBREAK)
 
 
 def reduce_procedures_target(target: DataFrame) -> DataFrame:
