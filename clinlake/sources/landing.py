@@ -10,6 +10,8 @@ Two shapes of input carry the same columns:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, StringType, StructField, StructType,
@@ -25,6 +27,8 @@ LISTING_SCHEMA = StructType([
     StructField("value", StringType()),
 ])
 
+_ONE_MICROSECOND = dt.timedelta(microseconds=1)
+
 LINEAGE = ["file_path", "file_name", "file_size", "file_block_start",
            "file_block_length", "file_modification_time"]
 
@@ -49,8 +53,18 @@ def stream_listing(spark: SparkSession, directory: str, glob: str = "*.parquet",
 
 
 def with_file_lineage(df: DataFrame) -> DataFrame:
-    """Add path, name, size, block start/length and modification time of each row's file."""
-    return df.select("value", *[F.col(f"_metadata.{c}").alias(c) for c in LINEAGE])
+    """Add path, name, size, block start/length and modification time of each row's file.
+
+    ``file_path`` stays a URI (spaces as ``%20``); ``file_name`` is decoded.
+    """
+    cols = [F.col(f"_metadata.{c}").alias(c) for c in LINEAGE]
+    cols[1] = decoded_name(F.col("_metadata.file_name")).alias("file_name")
+    return df.select("value", *cols)
+
+
+def decoded_name(name):
+    """Percent-decoded file name (a literal ``+`` stays ``+``)."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -59,7 +73,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     A file is one unsplittable row; empty files and names starting with ``_``
     or ``.`` are skipped by the file source.
     """
-    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    raw = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     return with_file_lineage(raw)
 
 
@@ -75,3 +89,29 @@ def stream_documents(spark: SparkSession, path: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return with_file_lineage(reader.load(path))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path and modification time of every file under ``path``, contents unread."""
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+              .select(F.col("_metadata.file_path").alias("file_path"),
+                      F.col("_metadata.file_modification_time").alias("file_modification_time")))
+    return listed
+
+
+def changed_documents(spark: SparkSession, path: str, bronze: DataFrame) -> DataFrame:
+    """Files under ``path`` whose (path, modification time) bronze does not hold yet.
+
+    New files and files overwritten in place both qualify.  Files are listed
+    without reading their contents; only files modified after the oldest
+    pending change are then read whole, and matched to the pending versions.
+    """
+    pair = ["file_path", "file_modification_time"]
+    pending = list_files(spark, path).join(bronze.select(*pair).distinct(), pair, "left_anti")
+    oldest = pending.agg(F.min("file_modification_time")).first()[0]
+    if oldest is None:
+        return read_documents(spark, path).limit(0)
+    since = (oldest - _ONE_MICROSECOND).strftime("%Y-%m-%dT%H:%M:%S.%f")
+    raw = (spark.read.option("recursiveFileLookup", True).option("modifiedAfter", since)
+           .text(path, wholetext=True))
+    return with_file_lineage(raw).join(pending, pair, "left_semi")
