@@ -28,19 +28,21 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .filter(F.col("a") != F.col("b"))
             .distinct())
     labels = vertices.select("id").distinct().withColumn("component", F.col("id"))
+    held = None
     for round_no in range(1, max_rounds + 1):
         offered = (both.join(labels.withColumnRenamed("id", "b"), "b")
                    .groupBy("a").agg(F.min("component").alias("offer")))
         updated = (labels.join(offered.withColumnRenamed("a", "id"), "id", "left")
-                   .select("id", F.least("component", F.coalesce("offer", "component"))
-                           .alias("component")))
+                   .select("id", "component",
+                           F.least("component", F.coalesce("offer", "component")).alias("next")))
+        # One job per round: materialising the new labels also counts the moves.
         if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
-        else:
-            updated = updated.persist()
-        changed = (updated.alias("n").join(labels.alias("o"), "id")
-                   .filter(F.col("n.component") != F.col("o.component")).limit(1).count())
-        labels = updated
-        if changed == 0:
+            updated = updated.checkpoint(eager=False)
+        updated = updated.persist()
+        moved = updated.filter(F.col("next") < F.col("component")).count()
+        if held is not None:
+            held.unpersist()
+        held, labels = updated, updated.select("id", F.col("next").alias("component"))
+        if moved == 0:
             break
     return labels
