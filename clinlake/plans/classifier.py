@@ -37,14 +37,15 @@ def section_texts(parsed: DataFrame) -> DataFrame:
     removed) prefixed ``n:``.
     """
     secs = corpus.clinical(parsed).select(
-        "file_path", "file_modification_time",
+        "file_path", "file_modification_time", "content_hash",
         F.explode(X.sections(F.col("doc"), X.COMPLETE)).alias("sec"))
     narrative = F.concat_ws(" ", F.coalesce(F.col("sec.s.text"), F.array()))
     plain = F.regexp_replace(narrative, r"<[^>]*>", " ")
-    return secs.select(
-        "file_path", "file_modification_time", F.col("sec.section_position"),
+    rows = secs.select(
+        "file_path", "file_modification_time", "content_hash", F.col("sec.section_position"),
         F.col("sec.section_code"),
         F.concat(_words(F.col("sec.section_title"), "t:"), _words(plain, "n:")).alias("tokens"))
+    return corpus.distinct_versions_of(rows, "section_position").drop("content_hash")
 
 
 def held_out(path_col: str = "file_path") -> F.Column:

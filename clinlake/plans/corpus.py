@@ -1,6 +1,11 @@
-"""The parsed corpus: distinct file versions of a listing, each parsed once.
-
-Every fact, header and quality job reads the same parsed versions.  Within one
+"""The parsed corpus: every listed file version, each parsed where it is read.
+
+Every fact, header and quality job reads the same parsed rows.  Parsing is a
+map-only step; repeated listings of one version are *not* removed here,
+because that would shuffle every document tree.  Each job instead removes
+repeats from its own narrow output, keyed by :data:`VERSION_ID` (path,
+modification time and content hash) - facts, headers and counts are a small
+fraction of the documents' size.  Within one
 Spark application the parsed frame (and each shared fact frame derived from
 it) is written once as Parquet into the shared checkpoint folder and read back
 by every later job.  That cuts the lineage (a lost executor never forces a
@@ -48,16 +53,17 @@ def versions(spark: SparkSession, base: str) -> DataFrame:
     return distinct_versions(read_listing(spark, listing_path(base)))
 
 
+VERSION_ID = ["file_path", "file_modification_time", "content_hash"]
+
+
 def parse_listing(listing: DataFrame) -> DataFrame:
-    """Parse every listed row, then keep one row per distinct version.
+    """Parse every listed row (repeats included); no shuffle of document text or trees."""
+    return parse_documents(spread(listing))
 
-    Parsing is a map-side step, so repeated listings are parsed before they
-    are removed; in exchange the de-duplicating shuffle moves the parsed tree
-    and a content hash instead of the raw text (which carries markup and
-    embedded attachments the tree does not keep).
-    """
-    return parse_documents(spread(listing)).dropDuplicates(
-        ["file_path", "file_modification_time", "content_hash"])
+
+def distinct_versions_of(df: DataFrame, *extra: str) -> DataFrame:
+    """Drop rows repeated by repeated listings: one row per version (and ``extra`` key)."""
+    return df.dropDuplicates([*VERSION_ID, *extra])
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -74,7 +80,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def parsed_versions(spark: SparkSession, base: str, reuse: bool = True) -> DataFrame:
-    """Distinct versions of the listing in ``base``, parsed once.
+    """Every listed row of ``base``, parsed once (repeated listings included).
 
     Columns: lineage, ``malformed``, ``_corrupt_record``, ``root_element``,
     ``root_namespace``, ``is_clinical`` and the typed tree ``doc``.

@@ -32,7 +32,7 @@ def header_frame(spark: SparkSession, base: str) -> DataFrame:
         cols = FX.HEADER_COLS + ["author_org_raw"]
         raw = corpus.clinical(parsed).select(*VERSION_ID, "file_name", "file_size",
                                              *[h[c].alias(c) for c in cols])
-        return X.finish_columns(raw, X.COMPLETE)
+        return corpus.distinct_versions_of(X.finish_columns(raw, X.COMPLETE))
     return corpus.derived(spark, base, "header", build)
 
 
@@ -67,9 +67,10 @@ def procedures_reference_frame(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _with_hash(parsed: DataFrame, extractor, mode: str) -> DataFrame:
-    return extractor(parsed.withColumnRenamed("content_hash", "_content_hash"), mode=mode,
-                     with_header=True, keep_extra=["_content_hash"]
-                     ).withColumnRenamed("_content_hash", "content_hash")
+    facts = extractor(parsed.withColumnRenamed("content_hash", "_content_hash"), mode=mode,
+                      with_header=True, keep_extra=["_content_hash"]
+                      ).withColumnRenamed("_content_hash", "content_hash")
+    return corpus.distinct_versions_of(facts, "data_type", "fact_position")
 
 
 # --------------------------------------------------------------------------- jobs
@@ -164,8 +165,9 @@ def hl7_timestamps(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantined(parsed: DataFrame) -> DataFrame:
     """Malformed versions with their raw text kept for repair."""
-    return (parsed.filter(F.col("malformed"))
-            .select("file_path", "file_modification_time", "file_size", CORRUPT_FIELD))
+    bad = parsed.filter(F.col("malformed")).select(*VERSION_ID, "file_size", CORRUPT_FIELD)
+    return corpus.distinct_versions_of(bad).select(
+        "file_path", "file_modification_time", "file_size", CORRUPT_FIELD)
 
 
 def malformed_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -182,8 +184,10 @@ def malformed_documents(spark: SparkSession, base: str) -> DataFrame:
 def foreign_documents(spark: SparkSession, base: str) -> DataFrame:
     """Well-formed files whose root is not an HL7 v3 ClinicalDocument."""
     parsed = corpus.parsed_versions(spark, base)
-    return (parsed.filter(~F.col("malformed") & ~F.col("is_clinical"))
-            .select("file_path", "file_modification_time", "root_element"))
+    foreign = (parsed.filter(~F.col("malformed") & ~F.col("is_clinical"))
+               .select(*VERSION_ID, "root_element"))
+    return corpus.distinct_versions_of(foreign).select(
+        "file_path", "file_modification_time", "root_element")
 
 
 def postal_codes(spark: SparkSession, base: str) -> DataFrame:
@@ -199,7 +203,7 @@ def postal_codes(spark: SparkSession, base: str) -> DataFrame:
     ref_obs = X.header_columns(doc, X.REFERENCE, "observations")["patient_zip"]
     ref_proc = X.header_columns(doc, X.REFERENCE, "procedures")["patient_zip"]
     raw = parsed.filter(F.size(addrs) > 0).select(
-        "file_path", "file_modification_time",
+        "file_path", "file_modification_time", "content_hash",
         first_pc["_text"].alias("raw_zip"),
         strip_ws(first_pc["_nullFlavor"]).alias("null_flavor"),
         ref_obs.alias("observations_zip"),
@@ -210,7 +214,7 @@ def postal_codes(spark: SparkSession, base: str) -> DataFrame:
     empty_to_null = {c: F.when(F.length(F.col(c)) > 0, F.col(c))
                      for c in ["raw_zip", "null_flavor", "observations_zip", "procedures_zip",
                                "complete_zip"]}
-    return raw.withColumns(empty_to_null)
+    return corpus.distinct_versions_of(raw.withColumns(empty_to_null)).drop("content_hash")
 
 
 DEFAULT_PATHS = [
@@ -282,7 +286,8 @@ def version_fact_counts(spark: SparkSession, base: str) -> DataFrame:
         reference = _coded_counts([observations_reference_frame(spark, base),
                                    procedures_reference_frame(spark, base)],
                                   ["obs_code", "proc_code"], "reference_facts")
-        versions = corpus.well_formed(parsed).select(
+        versions = corpus.distinct_versions_of(
+            corpus.well_formed(parsed).select(*VERSION_ID, "file_size")).select(
             *VERSION_ID, "file_size", F.explode(F.array(*[F.lit(k) for k in ALL_KINDS]))
             .alias("data_type"))
         key = [*VERSION_ID, "data_type"]

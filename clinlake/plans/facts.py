@@ -39,16 +39,19 @@ def document_header(parsed: DataFrame, extra: list[str] = ()) -> DataFrame:
     """One row per clinical version: patient, address, title, date and author."""
     h = header_columns(_doc(), COMPLETE)
     cols = HEADER_COLS + list(extra)
-    raw = clinical(parsed).select(*VERSION_COLS, *[h[c].alias(c) for c in cols])
-    return finish_columns(raw, COMPLETE)
+    raw = clinical(parsed).select(*VERSION_COLS, "content_hash", *[h[c].alias(c) for c in cols])
+    return finish_columns(raw, COMPLETE).dropDuplicates([*VERSION_COLS, "content_hash"]).drop(
+        "content_hash")
 
 
 def document_sections(parsed: DataFrame) -> DataFrame:
     """One row per section of each clinical version, with code, title and entry count."""
     return (clinical(parsed)
-            .select(*VERSION_COLS, F.explode(sections(_doc(), COMPLETE)).alias("sec"))
-            .select(*VERSION_COLS, "sec.section_position", "sec.section_code",
-                    "sec.section_display_name", "sec.section_title", "sec.entry_count"))
+            .select(*VERSION_COLS, "content_hash", F.explode(sections(_doc(), COMPLETE)).alias("sec"))
+            .select(*VERSION_COLS, "content_hash", "sec.section_position", "sec.section_code",
+                    "sec.section_display_name", "sec.section_title", "sec.entry_count")
+            .dropDuplicates([*VERSION_COLS, "content_hash", "section_position"])
+            .drop("content_hash"))
 
 
 def _facts(parsed: DataFrame, extractors: dict, mode: str, header: dict[str, Column] | None,
@@ -193,7 +196,9 @@ def _hl7_date_texts(doc: Column) -> Column:
 def hl7_timestamps(parsed: DataFrame) -> DataFrame:
     """Every distinct date text of the clinical versions, read under both rules."""
     texts = (clinical(parsed)
-             .select(F.explode(_hl7_date_texts(_doc())).alias("raw"))
+             .select(*VERSION_COLS, "content_hash", _hl7_date_texts(_doc()).alias("texts"))
+             .dropDuplicates([*VERSION_COLS, "content_hash"])
+             .select(F.explode("texts").alias("raw"))
              .select(nonempty("raw").alias("raw_text"))
              .filter(F.col("raw_text").isNotNull()))
     counted = texts.groupBy("raw_text").agg(F.count(F.lit(1)).alias("occurrences"))

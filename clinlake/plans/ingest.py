@@ -134,14 +134,18 @@ def ingest_quality_report(spark: SparkSession, base: str) -> DataFrame:
     raw = listing(spark, base).withColumn("source", landing_source("file_path"))
     listed = raw.groupBy("source").agg(F.count(F.lit(1)).alias("listed_rows"),
                                        F.count_distinct("file_path").alias("paths"))
-    parsed = corpus.parsed_versions(spark, base).withColumn("source", landing_source("file_path"))
+    parsed = corpus.distinct_versions_of(
+        corpus.parsed_versions(spark, base).select(
+            *E.VERSION_ID, "file_size", "malformed", "is_clinical",
+            (F.length(F.col(CORRUPT_FIELD)) == 0).alias("is_empty"))
+    ).withColumn("source", landing_source("file_path"))
     per_path = (parsed.groupBy("source", "file_path").agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("source").agg(F.count(F.when(F.col("n") >= 2, 1)).alias("overwritten_paths")))
     versions = parsed.groupBy("source").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count(F.when(F.col("malformed"), 1)).alias("malformed"),
         F.count(F.when(~F.col("malformed") & ~F.col("is_clinical"), 1)).alias("foreign"),
-        F.count(F.when(F.length(F.col(CORRUPT_FIELD)) == 0, 1)).alias("empty"),
+        F.count(F.when(F.col("is_empty"), 1)).alias("empty"),
         F.sum("file_size").alias("bytes"))
     out = listed.join(versions, "source").join(per_path, "source")
     return out.select("source", "listed_rows", "versions",
@@ -181,7 +185,8 @@ def duplicate_file_contents(spark: SparkSession, base: str) -> DataFrame:
 
 def published_quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     """Versions and bytes per load day and outcome: malformed, foreign, no_facts, with_facts."""
-    parsed = corpus.parsed_versions(spark, base)
+    parsed = corpus.distinct_versions_of(corpus.parsed_versions(spark, base).select(
+        *E.VERSION_ID, "file_size", "malformed", "is_clinical"))
     facts = (E.version_fact_counts(spark, base).groupBy(*E.VERSION_ID)
              .agg(F.sum("reference_facts").alias("reference_facts")))
     joined = parsed.select(*E.VERSION_ID, "file_size", "malformed", "is_clinical").join(
