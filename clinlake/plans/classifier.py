@@ -53,8 +53,8 @@ def held_out(path_col: str = "file_path") -> F.Column:
     return F.pmod(F.xxhash64(F.col(path_col)), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
-def train_and_score(sections: DataFrame, num_features: int = 1 << 16,
-                    max_iter: int = 30) -> DataFrame:
+def train_and_score(sections: DataFrame, num_features: int = 1 << 15,
+                    max_iter: int = 15) -> DataFrame:
     """Fit on labelled training sections, score all sections."""
     data = sections.withColumn("held_out", held_out())
     train = data.filter(~F.col("held_out") & F.col("section_code").isNotNull())
