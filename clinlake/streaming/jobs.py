@@ -56,26 +56,41 @@ def _versions_stream(spark: SparkSession, listing_dir: str, glob: str,
 
 # --------------------------------------------------------------------------- bronze, silver
 
+def append_table(df: DataFrame, path: str, checkpoint: str):
+    """Append a stream to a Parquet table, exactly once, until the input is drained."""
+    return (df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start(path))
+
+
+def to_bronze_stream(documents: DataFrame) -> DataFrame:
+    """Versions of a document stream, each once, stamped with the micro-batch time."""
+    return (documents.withColumn("content_hash", F.sha2("value", 256))
+            .dropDuplicates(["file_path", "file_modification_time", "content_hash"])
+            .withColumn("load_datetime", F.current_timestamp())
+            .select(*B.BRONZE_COLS))
+
+
 def start_bronze_stream(spark: SparkSession, listing_dir: str, bronze_dir: str, checkpoint: str,
                         glob: str = "*.parquet", max_files: int | None = None):
     """Stream listed versions into bronze once each; overwrites are new versions."""
-    bronze = (_versions_stream(spark, listing_dir, glob, max_files)
-              .withColumn("load_datetime", F.current_timestamp())
-              .select(*B.BRONZE_COLS))
-    return (bronze.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(bronze_dir))
+    listing = stream_listing(spark, listing_dir, glob, max_files)
+    return append_table(to_bronze_stream(listing), bronze_dir, checkpoint)
+
+
+def stream_table(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """Read the appended files of a Parquet table incrementally."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
 
 
 def start_silver_stream(spark: SparkSession, bronze_dir: str, silver_dir: str, checkpoint: str,
                         max_files: int | None = None):
     """Parse each appended bronze row once into silver."""
     apply_required_conf(spark)
-    reader = spark.readStream.schema(BRONZE_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    silver = I.to_silver(reader.parquet(bronze_dir))
-    return (silver.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(silver_dir))
+    silver = I.to_silver(stream_table(spark, bronze_dir, BRONZE_SCHEMA, max_files))
+    return append_table(silver, silver_dir, checkpoint)
 
 
 def _bronze_and_silver(spark: SparkSession, base: str, root: str) -> tuple[str, str]:
@@ -128,10 +143,7 @@ def upsert_batch(kind: str, table_root: str):
 
 def start_fact_stream(spark: SparkSession, silver_dir: str, silver_schema, table_root: str,
                       checkpoint: str, kind: str, max_files: int | None = None):
-    reader = spark.readStream.schema(silver_schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return (reader.parquet(silver_dir).writeStream
+    return (stream_table(spark, silver_dir, silver_schema, max_files).writeStream
             .foreachBatch(upsert_batch(kind, table_root))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
