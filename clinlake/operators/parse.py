@@ -88,3 +88,26 @@ def is_malformed(value: Column) -> Column:
     probe = F.from_xml(value, f"{CORRUPT_FIELD} STRING",
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
     return probe[CORRUPT_FIELD].isNotNull()
+
+
+def with_variant_tree(df: DataFrame, column: str = "parsed_xml") -> DataFrame:
+    """Add a schema-less ``VARIANT`` tree of each well-formed document (NULL otherwise).
+
+    For ad-hoc questions through :func:`variant_paths`.  Guarded by the
+    malformed test, because parsing malformed text to a variant fails even in
+    permissive mode.  Number-like text is stored as numbers in a variant
+    (``02134`` becomes ``2134``), so the fact tables read the typed tree.
+    """
+    tree = F.from_xml(F.col("value"), "variant", {"mode": "PERMISSIVE"})
+    return df.withColumn(column, F.when(~is_malformed(F.col("value")), tree))
+
+
+def variant_paths(df: DataFrame, paths: dict[str, str], column: str = "parsed_xml") -> DataFrame:
+    """Read ``{name: "a.b._attr"}`` paths from a variant tree as strings (NULL when absent)."""
+    return df.withColumns({name: F.try_variant_get(F.col(column), f"$.{path}", "string")
+                           for name, path in paths.items()})
+
+
+def split_malformed(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(parsed documents, quarantined documents) of a silver table."""
+    return silver.filter(~F.col("malformed")), silver.filter(F.col("malformed"))

@@ -4,7 +4,9 @@
 * :func:`upsert_latest` applies a batch of changes to a target table
   (SCD type 1: insert new keys, replace rows by newer ones, ignore older late
   arrivals, never delete).  Latest-wins is idempotent and order-free, so
-  replaying a batch or splitting the input differently gives the same table.
+  replaying a batch or splitting the input differently gives the same table,
+  as long as the rows of one file version travel in one batch (on equal
+  sequence a change beats the table).
 * :func:`change_feed` derives row-level inserts, updates and deletes between
   two versions of a keyed table.
 
@@ -57,14 +59,6 @@ def upsert_latest(target: DataFrame, changes: DataFrame, keys: Sequence[str],
     return latest_by_key(unioned, keys, order, tiebreak or cols).drop("_from_change")
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str],
                 columns: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
     """Row-level changes from ``before`` to ``after`` (both one row per key).
@@ -100,3 +94,15 @@ def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str],
               .otherwise(nothing))
     return (joined.select(F.explode(events).alias("e"))
             .select(F.col("e.change_type").alias("change_type"), "e.img.*"))
+
+
+def appends_only(changes: DataFrame, commit: str = "commit_version",
+                 change_type: str = "change_type") -> DataFrame:
+    """Rows of the commits that only inserted, from a row-level change log.
+
+    A commit holding any update or delete row rewrote existing rows; an
+    incremental reader that skips such commits takes none of its rows.
+    """
+    rewriting = (changes.filter(F.col(change_type) != "insert")
+                 .select(commit).distinct())
+    return changes.join(rewriting, commit, "left_anti")
