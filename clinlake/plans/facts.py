@@ -7,6 +7,7 @@ numbered by their array index and exploded in place.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,20 +55,43 @@ def document_sections(parsed: DataFrame) -> DataFrame:
             .drop("content_hash"))
 
 
+_BUILT: dict[tuple, object] = {}
+
+
+def _built(key: tuple, build):
+    """Column expressions are built once per application and reused.
+
+    The extraction expressions are large; building them through Py4J costs
+    seconds, which a streaming job would otherwise pay on every micro-batch.
+    """
+    full = (SparkContext._active_spark_context.applicationId, *key)
+    if full not in _BUILT:
+        _BUILT[full] = build()
+    return _BUILT[full]
+
+
 def _facts(parsed: DataFrame, extractors: dict, mode: str, header: dict[str, Column] | None,
            keep: list[str]) -> DataFrame:
     """Explode the concatenated fact arrays of the chosen extractors once."""
     header = header or {}
+    secs_col = _built(("sections", mode), lambda: sections(_doc(), mode))
     with_secs = parsed.select(*keep, *[c.alias(n) for n, c in header.items()],
-                              sections(_doc(), mode).alias("_secs"))
-    secs = F.col("_secs")
-    arrays = [numbered(fn(secs, mode)) for fn in extractors.values()]
-    facts = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
+                              secs_col.alias("_secs"))
+
+    def build_facts() -> Column:
+        secs = F.col("_secs")
+        arrays = [numbered(fn(secs, mode)) for fn in extractors.values()]
+        return arrays[0] if len(arrays) == 1 else F.concat(*arrays)
+    facts = _built(("facts", mode, tuple(extractors)), build_facts)
     carried = keep + list(header)
     raw = with_secs.select(*carried, F.explode(facts).alias("_f")).select(*carried, "_f.*")
     return finish_columns(raw, mode)
 
 
+def _header(mode: str, table: str) -> dict[str, Column]:
+    return _built(("header", mode, table), lambda: header_columns(_doc(), mode, table))
+
+
 def observation_facts(parsed: DataFrame, kinds: list[str] | None = None,
                       mode: str = COMPLETE, with_header: bool = False,
                       table: str = "observations", keep_extra: list[str] = ()) -> DataFrame:
@@ -75,7 +99,7 @@ def observation_facts(parsed: DataFrame, kinds: list[str] | None = None,
     kinds = kinds or list(OBSERVATION_EXTRACTORS)
     extractors = {k: OBSERVATION_EXTRACTORS[k] for k in kinds}
     base = clinical(parsed) if mode == COMPLETE else well_formed(parsed)
-    header = header_columns(_doc(), mode, table) if with_header else None
+    header = _header(mode, table) if with_header else None
     return _facts(base, extractors, mode, header, VERSION_COLS + ["file_name", *keep_extra])
 
 
@@ -86,7 +110,7 @@ def procedure_facts(parsed: DataFrame, kinds: list[str] | None = None,
     kinds = kinds or list(PROCEDURE_EXTRACTORS)
     extractors = {k: PROCEDURE_EXTRACTORS[k] for k in kinds}
     base = clinical(parsed) if mode == COMPLETE else well_formed(parsed)
-    header = header_columns(_doc(), mode, "procedures") if with_header else None
+    header = _header(mode, "procedures") if with_header else None
     return _facts(base, extractors, mode, header, VERSION_COLS + ["file_name", *keep_extra])
 
 
