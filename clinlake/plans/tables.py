@@ -292,3 +292,25 @@ def facts_removed_on_resend(spark: SparkSession, base: str) -> DataFrame:
             .select(*fact_key, F.col("last_earlier.obs_code").alias("obs_code"),
                     F.col("last_earlier.file_modification_time").alias("last_seen_time"),
                     "latest_time"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Relational statements of the two key reductions over the existing tables,
+# registered as views under their names; tests compare each job with its
+# statement on tables without unresolved ties.
+
+LATEST_OBSERVATION_PER_KEY_SQL = """
+SELECT * FROM prior_observations
+QUALIFY row_number() OVER (
+  PARTITION BY title, document_date, author_org, obs_id
+  ORDER BY file_modification_time DESC NULLS LAST, insert_date DESC NULLS LAST,
+           CASE WHEN data_type = 'LAB_RESULTS' THEN 0 ELSE 1 END) = 1
+"""
+
+LATEST_PROCEDURE_PER_KEY_SQL = """
+SELECT * FROM prior_procedures
+QUALIFY row_number() OVER (
+  PARTITION BY title, document_date, author_org, proc_id
+  ORDER BY file_modification_time DESC NULLS LAST,
+           CASE WHEN data_type = 'SURGICAL_PROCEDURE' THEN 0 ELSE 1 END) = 1
+"""

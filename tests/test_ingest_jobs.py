@@ -9,8 +9,9 @@ import duckdb
 import pytest
 
 from clinlake.plans import ingest as I
+from clinlake.plans import tables as T
 
-TABLES = ["doc_files", "ingested_files"]
+TABLES = ["doc_files", "ingested_files", "prior_observations", "prior_procedures"]
 
 
 def _norm(v):
@@ -51,6 +52,16 @@ def test_job_matches_sql(spark, small_dir, odd_dir, name, job, sql, which):
     assert got == expected
 
 
+@pytest.mark.parametrize("job,sql", [
+    (T.latest_observation_per_key, T.LATEST_OBSERVATION_PER_KEY_SQL),
+    (T.latest_procedure_per_key, T.LATEST_PROCEDURE_PER_KEY_SQL)])
+def test_latest_per_key_matches_sql(spark, small_dir, job, sql):
+    cols, rows = _duck(small_dir, sql)
+    expected = Counter(tuple(_norm(v) for v in r) for r in rows)
+    got = Counter(tuple(_norm(r[c]) for c in cols) for r in job(spark, small_dir).collect())
+    assert got == expected
+
+
 def test_bronze_keeps_every_distinct_version(spark, small_dir):
     bronze = I.bronze_ingest(spark, small_dir)
     _, rows = _duck(small_dir, "SELECT count(*) FROM (SELECT DISTINCT file_path, "
