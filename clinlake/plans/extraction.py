@@ -264,37 +264,33 @@ def xml_path_values(spark: SparkSession, base: str, paths: list[str] | None = No
 ALL_KINDS = list(X.OBSERVATION_EXTRACTORS) + list(X.PROCEDURE_EXTRACTORS)
 
 
-def _coded_counts(frames: list[DataFrame], code_cols: list[str], name: str) -> DataFrame:
-    parts = [f.filter(F.col(c).isNotNull()).select(*VERSION_ID, "data_type")
-             for f, c in zip(frames, code_cols)]
-    rows = parts[0].unionByName(parts[1])
-    return rows.groupBy(*VERSION_ID, "data_type").agg(F.count(F.lit(1)).alias(name))
+def _coded(frame: DataFrame, code: str, complete: int) -> DataFrame:
+    return frame.filter(F.col(code).isNotNull()).select(
+        *VERSION_ID, "data_type", F.lit(None).cast("long").alias("file_size"),
+        F.lit(complete).alias("c"), F.lit(1 - complete).alias("r"))
 
 
 def version_fact_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per well-formed version and fact type: coded facts under both selection modes.
 
-    One row per version and each of the seven types.  Counts come from the
-    shared fact frames, grouped per version (a partial aggregation over facts,
-    much smaller than the documents); complete counts are zero for versions
-    that are not clinical documents.
+    One row per version and each of the seven types.  Every version
+    contributes a zero row per type and every coded fact a one; a single
+    grouping (combined map-side) adds them up - no joins.  Complete counts are
+    zero for versions that are not clinical documents, which have no
+    complete-mode facts.
     """
     def build(parsed: DataFrame) -> DataFrame:
-        complete = _coded_counts([observations_complete_frame(spark, base),
-                                  procedures_complete_frame(spark, base)],
-                                 ["obs_code", "proc_code"], "complete_facts")
-        reference = _coded_counts([observations_reference_frame(spark, base),
-                                   procedures_reference_frame(spark, base)],
-                                  ["obs_code", "proc_code"], "reference_facts")
-        versions = corpus.distinct_versions_of(
-            corpus.well_formed(parsed).select(*VERSION_ID, "file_size")).select(
-            *VERSION_ID, "file_size", F.explode(F.array(*[F.lit(k) for k in ALL_KINDS]))
-            .alias("data_type"))
-        key = [*VERSION_ID, "data_type"]
-        return (versions.join(complete, key, "left").join(reference, key, "left")
-                .select(*key, "file_size",
-                        F.coalesce("complete_facts", F.lit(0)).cast("long").alias("complete_facts"),
-                        F.coalesce("reference_facts", F.lit(0)).cast("long").alias("reference_facts")))
+        versions = corpus.well_formed(parsed).select(
+            *VERSION_ID, F.explode(F.array(*[F.lit(k) for k in ALL_KINDS])).alias("data_type"),
+            "file_size", F.lit(0).alias("c"), F.lit(0).alias("r"))
+        rows = versions.unionByName(_coded(observations_complete_frame(spark, base), "obs_code", 1)) \
+            .unionByName(_coded(procedures_complete_frame(spark, base), "proc_code", 1)) \
+            .unionByName(_coded(observations_reference_frame(spark, base), "obs_code", 0)) \
+            .unionByName(_coded(procedures_reference_frame(spark, base), "proc_code", 0))
+        return rows.groupBy(*VERSION_ID, "data_type").agg(
+            F.max("file_size").alias("file_size"),
+            F.sum("c").cast("long").alias("complete_facts"),
+            F.sum("r").cast("long").alias("reference_facts"))
     return corpus.derived(spark, base, "version_fact_counts", build)
 
 

@@ -128,3 +128,21 @@ def test_procedures_union_reference(spark, case):
             r = dict(r, file_modification_time=v["file_modification_time"])
             expected[tuple(_norm(r.get(c)) for c in cols)] += 1
     assert _rows(E.procedures_union_reference(spark, base), cols) == expected
+
+
+def test_document_fact_counts(spark, case):
+    base, docs = case
+    expected = Counter()
+    for v, bad, root, clin in docs:
+        if bad:
+            continue
+        ref = Counter(r["data_type"] for r in O.reference_observations(root) + O.reference_procedures(root))
+        for kind in KINDS:
+            code = "obs_code" if kind in KINDS[:4] else "proc_code"
+            complete = sum(1 for r in O.complete_facts(root, kind) if r[code] is not None) if clin else 0
+            expected[(v["file_path"], _norm(v["file_modification_time"]), kind, complete,
+                      ref[kind], complete - ref[kind])] += 1
+    got = _rows(E.document_fact_counts(spark, base),
+                ["file_path", "file_modification_time", "data_type", "complete_facts",
+                 "reference_facts", "dropped"])
+    assert got == expected
