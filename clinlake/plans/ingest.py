@@ -124,9 +124,18 @@ def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def bronze_silver_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    """Check every bronze row reached silver exactly once, per source."""
-    bronze = B.to_bronze(listing(spark, base))
-    return reconcile(bronze, to_silver(bronze))
+    """Check every bronze row reached silver exactly once, per source.
+
+    Both layers are compared on their file columns only: bronze keys come from
+    the listing with a content hash (no text is shuffled), silver rows from the
+    parsed corpus.
+    """
+    lst = listing(spark, base)
+    bronze = (lst.select(*LINEAGE, F.sha2("value", 256).alias("content_hash"))
+              .dropDuplicates(["file_path", "file_modification_time", "content_hash"]))
+    silver = corpus.distinct_versions_of(
+        corpus.parsed_versions(spark, base).select(*LINEAGE, "content_hash", "malformed"))
+    return reconcile(bronze, silver)
 
 
 def ingest_quality_report(spark: SparkSession, base: str) -> DataFrame:
