@@ -26,7 +26,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clinlake.functions.dates import to_timestamp_mode
-from clinlake.functions.text import nonempty, strip_ws
+from clinlake.functions.text import nonempty, scrub_null_flavor_text, strip_ws
 from clinlake.operators.paths import (exact_value, first_element_with, first_value,
                                       first_where, occurrences, one, or_empty)
 
@@ -119,9 +119,8 @@ def header_columns(doc: Column, mode: str = COMPLETE, table: str = "observations
     role = one(one(doc["recordTarget"])["patientRole"])
     addr = one(role["addr"])
     postal = F.get(addr["postalCode"], 0)
-    zip_text = nonempty(postal["_text"])
-    zip_code = F.when(nonempty(postal["_nullFlavor"]).isNull()
-                      & ~F.coalesce(F.lower(zip_text).contains("nullflavor"), F.lit(False)),
+    zip_text = scrub_null_flavor_text(nonempty(postal["_text"]))
+    zip_code = F.when(nonempty(postal["_nullFlavor"]).isNull(),
                       F.upper(zip_text) if table == "procedures" else zip_text)
     return {
         "title": exact_value(doc, "title"),
