@@ -110,7 +110,7 @@ def changed_documents(spark: SparkSession, path: str, bronze: DataFrame) -> Data
     pending = list_files(spark, path).join(bronze.select(*pair).distinct(), pair, "left_anti")
     oldest = pending.agg(F.min("file_modification_time")).first()[0]
     if oldest is None:
-        return read_documents(spark, path).limit(0)
+        return read_documents(spark, path).filter(F.lit(False))
     since = (oldest - _ONE_MICROSECOND).strftime("%Y-%m-%dT%H:%M:%S.%f")
     raw = (spark.read.option("recursiveFileLookup", True).option("modifiedAfter", since)
            .text(path, wholetext=True))
