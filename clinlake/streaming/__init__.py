@@ -1,0 +1 @@
+"""Structured Streaming: bronze, silver and fact tables kept current as files arrive."""
