@@ -9,11 +9,13 @@ shuffles and aggregates those rows per source and path.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from xml.parsers import expat
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ from clinlake.plans import corpus
 PATH_ROWS = ("source string, version string, node_path string, nodes long, "
              "file_modification_time timestamp")
 
+# The walk below runs in Python workers; shipping this module's functions by
+# value lets workers run it without the library installed on every node.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def node_paths(text: str) -> Counter:
     """Occurrences of each element path (local names) and ``/@attribute`` path."""
