@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rows and bytes of one Arrow batch: what a Python worker holds of its input at a time.
@@ -28,3 +28,15 @@ def keep_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` is among the distinct ``ids`` (a stored, counted frame)."""
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     return df.join(wanted, column, "left_semi")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column, rows: int) -> DataFrame:
+    """``text, label`` (0 or 1) of at most ``rows`` labelled documents, chosen by hash of their id.
+
+    ``learn_from`` is a condition on ``doc_id``.  Labels that contradict each other are averaged.
+    """
+    known = (pick(labels, "doc_id", label).filter(F.col(label).isNotNull() & learn_from)
+             .groupBy("doc_id").agg((F.avg(label) >= 0.5).cast("int").alias("label"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    return pick(docs, "doc_id", "text").join(F.broadcast(known), "doc_id").select(
+        F.coalesce("text", F.lit("")).alias("text"), "label")
