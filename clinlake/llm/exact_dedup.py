@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.llm.frames import BROADCAST_IDS, bound_batches, pick
+from clinlake.llm.frames import bound_batches, drop_ids, pick
 from clinlake.session import store
 
 #: Characters of a text that the ranges are dealt out by.
@@ -112,21 +112,21 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """``docs`` with all its columns and one row of each distinct text."""
     found, _ = store(exact_duplicates(docs, keep), "exact-duplicates")
-    ids = found.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count_if(~F.col("kept")).alias("gone"))
-    gone, _ = store(ids.filter("gone > 0").select(F.col("doc_id").alias("gone_id"), "kept"), "dropped")
-    whole = gone.filter(~F.col("kept")).select("gone_id")
-    whole = F.broadcast(whole) if whole.count() <= BROADCAST_IDS else whole
-    # Ids that name both a kept and a dropped row: only there do rows have to be told apart.
-    mixed = [r[0] for r in gone.filter("kept").limit(1).collect()]
-    left = docs.join(whole, docs["doc_id"].eqNullSafe(whole["gone_id"]), "left_anti")
-    if not mixed:
+    ids, _ = store(found.groupBy("doc_id").agg(F.max("kept").alias("stays"), F.min("kept").alias("all_stay")),
+                   "duplicate-ids")
+    left = drop_ids(docs, ids.filter("not stays").select("doc_id"))
+    mixed = ids.filter("stays and not all_stay").select("doc_id")
+    if mixed.isEmpty():
         return left
-    both = gone.filter("kept").select("gone_id")
-    alone = left.join(both, left["doc_id"].eqNullSafe(both["gone_id"]), "left_anti")
-    shared = left.join(both, left["doc_id"].eqNullSafe(both["gone_id"]), "left_semi")
+    # An id that both stays and goes: its rows are told apart by their text, then made distinct.
+    names = list(docs.columns)
+    place = {n: f"_{names.index(n)}" for n in ("doc_id", "text")}
+    rows = left.toDF(*[f"_{i}" for i in range(len(names))]).withColumn(
+        "sha", F.sha2(F.coalesce(place["text"], F.lit("")), 256))
+    again = mixed.withColumnRenamed("doc_id", "again")
+    same = F.col(place["doc_id"]).eqNullSafe(F.col("again"))
     stays = found.filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha"))
-    sha = F.sha2(F.coalesce(shared["text"], F.lit("")), 256)
-    one = (shared.withColumn("_sha", sha)
-           .join(stays, shared["doc_id"].eqNullSafe(stays["kept_id"]) & (F.col("_sha") == stays["kept_sha"]), "left_semi")
-           .dropDuplicates(["doc_id", "_sha"]).drop("_sha"))
-    return alone.unionByName(one)
+    one = (rows.join(again, same, "left_semi")
+           .join(stays, F.col(place["doc_id"]).eqNullSafe(F.col("kept_id")) & (F.col("sha") == F.col("kept_sha")), "left_semi")
+           .dropDuplicates([place["doc_id"], "sha"]))
+    return rows.join(again, same, "left_anti").unionByName(one).drop("sha").toDF(*names)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +44,28 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn_from: C
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     return pick(docs, "doc_id", "text").join(F.broadcast(known), "doc_id").select(
         F.coalesce("text", F.lit("")).alias("text"), "label")
+
+
+def keep_rows(docs: DataFrame, judge: Callable[[], Callable[[pa.Array], np.ndarray]]) -> DataFrame:
+    """Rows of ``docs``, with all columns, whose text passes; ``judge()`` makes the test in each task."""
+    bound_batches(docs.sparkSession)
+    names = list(docs.columns)
+    text = names.index("text")
+    by_place = docs.toDF(*[f"_{i}" for i in range(len(names))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = judge()
+        for batch in batches:
+            yield batch.filter(pa.array(passes(batch.column(text)), pa.bool_()))
+
+    return by_place.mapInArrow(run, by_place.schema).toDF(*names)
+
+
+def drop_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is not among the distinct, stored ``ids``."""
+    names = list(docs.columns)
+    own = names.index("doc_id")
+    gone = ids.select(F.col("doc_id").alias("gone"))
+    gone = F.broadcast(gone) if gone.count() <= BROADCAST_IDS else gone
+    by_place = docs.toDF(*[f"_{i}" for i in range(len(names))])
+    return by_place.join(gone, F.col(f"_{own}").eqNullSafe(F.col("gone")), "left_anti").toDF(*names)

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm.arrays import RangeHash, blocks, group_runs, mix, word_hashes
-from clinlake.llm.frames import bound_batches, keep_ids, pick
+from clinlake.llm.frames import bound_batches, drop_ids, keep_ids, pick
 from clinlake.operators.components import component_stars
 from clinlake.session import store
 
@@ -362,3 +362,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     labels = known.join(smallest, "component").select("set_id", "component_id")
     return (sets.join(labels, "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with all its columns; of each group the document with the smallest id stays."""
+    found = near_duplicates(docs).filter("component_id < doc_id").select("doc_id").distinct()
+    gone, _ = store(found, "near-duplicates")
+    return drop_ids(docs, gone)

@@ -14,7 +14,7 @@ empty texts get a score like any others; without labelled rows every score is 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -157,3 +157,14 @@ def quality_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     rows = pick(docs, "doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
     return rows.mapInArrow(run, "doc_id long, score double")
+
+
+def quality_judge(labelled: DataFrame, least: float) -> Callable[[], Callable[[pa.Array], np.ndarray]]:
+    """What tells which texts score ``least`` or more; without labelled rows, all do."""
+    model = labelled.sparkSession.sparkContext.broadcast(fit(labelled))
+
+    def good(texts: pa.Array) -> np.ndarray:
+        if model.value is None or not len(texts):
+            return np.ones(len(texts), bool)
+        return np.concatenate([model.value.probability(rows) for rows in features(texts)]) >= least
+    return lambda: good

@@ -10,10 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import bpe, exact_dedup, ngram_join, quality, toxicity
+from clinlake.llm import bpe, decontamination, exact_dedup, language_model, ngram_join, quality, sharding
+from clinlake.llm import suffix_dedup, toxicity, url_templates
 from clinlake.llm.frames import labelled_texts
 
 
+#: Hosts and paths whose verdict is given; the longest that fits decides.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
+             "com/fr/": "allow", "com/de/": "block"}
+
+
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
@@ -57,3 +63,32 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     return quality.quality_scores(docs, labelled).select(
         "doc_id", (id_share(4) == 2).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark items found in documents, also with other numbers, names or units."""
+    return decontamination.benchmark_leaks(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each document's text is; a fifth of the documents is held out from learning."""
+    return language_model.text_likelihood(_table(spark, base, "documents"), id_share(5) != 1).select(
+        "doc_id", (id_share(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by its path template."""
+    return url_templates.judge_urls(_table(spark, base, "pages"), URL_RULES)
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Documents in 16 shards of nearly equal bytes; copies of a text share a shard."""
+    return sharding.balanced_shards(_table(spark, base, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Documents without the passages of 100 bytes or more that occur earlier in the corpus."""
+    return suffix_dedup.remove_repeats(_table(spark, base, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -125,7 +125,7 @@ def toxic_words(toxic: list[np.ndarray], clean: list[np.ndarray]) -> dict[int, f
     return chosen
 
 
-def fit(labelled: DataFrame, steps: int = 150, rate: float = 0.2) -> SpanTagger | None:
+def fit(labelled: DataFrame, steps: int = 80, rate: float = 0.3) -> SpanTagger | None:
     """Learn from ``text, label`` rows (a bounded sample, collected)."""
     table = labelled.select("text", "label").toArrow().combine_chunks()
     labels = table["label"].to_numpy()
@@ -140,13 +140,17 @@ def fit(labelled: DataFrame, steps: int = 150, rate: float = 0.2) -> SpanTagger
         return None
     known = np.array(sorted(words), np.uint64)
     tagger = SpanTagger(known, np.array([words[w] for w in known.tolist()]), np.array([-6.0, 1, 0, 0]), 0.0)
-    # Windows that hold a labelled token, and as many without one.
-    windows = [t[i:i + WINDOW] for t in texts for i in range(0, len(t), WINDOW)]
-    marked = np.array([np.isin(w, known).any() for w in windows])
+    # Windows that hold a labelled token, and as many without one, evenly spread.
+    flat, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
+    per_text = -(-lengths // WINDOW)
+    base = np.repeat(np.cumsum(lengths) - lengths, per_text)
+    start = base + WINDOW * (np.arange(per_text.sum()) - np.repeat(np.cumsum(per_text) - per_text, per_text))
+    size = np.diff(np.append(start, len(flat)))
+    marked = np.add.reduceat(np.isin(flat, known), start) > 0
     plain = np.flatnonzero(~marked)
-    chosen = np.concatenate((np.flatnonzero(marked), plain[::max(1, len(plain) // max(1, 4 * int(marked.sum())))]))
-    flat = np.concatenate([windows[i] for i in chosen])
-    firsts = np.concatenate(([0], np.cumsum([len(windows[i]) for i in chosen])))
+    chosen = np.concatenate((np.flatnonzero(marked), plain[::max(1, len(plain) // int(marked.sum()))]))
+    firsts = np.concatenate(([0], np.cumsum(size[chosen])))
+    flat = flat[np.repeat(start[chosen] - firsts[:-1], size[chosen]) + np.arange(firsts[-1])]
     inputs, target = tagger.inputs(flat), np.isin(flat, known).astype(float)
     together = np.zeros_like(target)
     together[1:] = target[1:] * target[:-1]
