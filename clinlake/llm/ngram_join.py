@@ -266,27 +266,33 @@ def _prefixes(frequent, words: int, percent: int):
     return run
 
 
-def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Members of each key that several sets have, under the key's smallest set (sorted input)."""
-    last_key = last_set = pivot = last_n = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        key, ids = (batch.column(c).to_numpy() for c in ("key", "set_id"))
-        n = batch.column("n").to_numpy()
-        if last_key is not None:  # the run that the last batch ended in goes on
-            key, ids, n = np.append(last_key, key), np.append(last_set, ids), np.append(last_n, n)
-        starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
-        run = np.cumsum(np.concatenate(([0], key[1:] != key[:-1])))
-        pivots = ids[starts]
-        if last_key is not None:
-            pivots[0] = pivot
-        of = pivots[run]
-        new = np.concatenate(([last_key is None], (ids[1:] != ids[:-1]) | (run[1:] != run[:-1])))
-        out = new & (ids != of)
-        member = np.unique(np.stack((of[out], ids[out], n[out].astype(np.int64))), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in member], names=["pivot", "set_id", "n"])
-        last_key, last_set, last_n, pivot = key[-1], ids[-1], n[-1], of[-1]
+def _shared_keys(percent: int):
+    """Members of each key that several sets of like size have, under the smallest of them.
+
+    Input is sorted by key and size.  Where sizes leave a gap that no link can
+    bridge, a new group begins; sets that are alone then are dropped.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = pivot = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key, n, ids = (batch.column(c).to_numpy() for c in ("key", "n", "set_id"))
+            n = n.astype(np.int64)
+            if last is not None:  # the group that the last batch ended in may go on
+                key, n, ids = np.append(last[0], key), np.append(last[1], n), np.append(last[2], ids)
+            first = np.ones(len(key), bool)
+            first[1:] = (key[1:] != key[:-1]) | (100 * n[:-1] < percent * n[1:])
+            pivots = ids[first]
+            if last is not None:
+                pivots[0] = pivot
+            of = pivots[np.cumsum(first) - 1]
+            other = ids != of
+            other[0] &= last is None
+            member = np.unique(np.stack((of[other], ids[other], n[other])), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in member], names=["pivot", "set_id", "n"])
+            last, pivot = (key[-1], n[-1], ids[-1]), of[-1]
+    return run
 
 
 def _packed_sets(words: int):
@@ -334,8 +340,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     frequent = spark.sparkContext.broadcast(_frequent(hashed.filter(F.col("shingle").isNotNull())))
 
     keys = docs.mapInArrow(_prefixes(frequent, words, percent), "key long, set_id long, n int")
-    members = (keys.repartition("key").sortWithinPartitions("key", "set_id")
-               .mapInArrow(_shared_keys, "pivot long, set_id long, n long").distinct())
+    members = (keys.repartition("key").sortWithinPartitions("key", "n", "set_id")
+               .mapInArrow(_shared_keys(percent), "pivot long, set_id long, n long").distinct())
     members, _ = store(members, "shingle-groups")
     groups = (members.groupBy("pivot").agg(F.sum("n").alias("total"))
               .withColumn("parts", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")))
