@@ -192,9 +192,10 @@ def _vocabulary(docs: DataFrame, path: str | None):
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, path: str | None = None, with_decoded: bool = False) -> DataFrame:
     """``doc_id, input_ids`` (packed little-endian unsigned 32-bit ids) of each text.
 
+    ``with_decoded`` adds ``decoded``, the text that the ids decode to.
     ``path`` names the vocabulary file on the driver; by default it is taken from
     the folder in the environment variable ``TOKENIZER_DIR``.
     """
@@ -207,11 +208,13 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 packed = [codec.encode(t.as_py() or "") for t in part.column("text")]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(packed, pa.binary())],
-                                                 names=["doc_id", "input_ids"])
+                columns = {"doc_id": part.column("doc_id"), "input_ids": pa.array(packed, pa.binary())}
+                if with_decoded:
+                    columns["decoded"] = pa.array([codec.decode(np.frombuffer(p, "<u4")) for p in packed], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = pick(docs, "doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
-    return rows.mapInArrow(run, "doc_id long, input_ids binary")
+    return rows.mapInArrow(run, "doc_id long, input_ids binary" + ", decoded string" * with_decoded)
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:

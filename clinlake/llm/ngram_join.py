@@ -9,7 +9,9 @@ The join is exact but for hashing (shingles and sets are 64-bit hashes):
 2. Similar sets must share a shingle among the first ``n - ceil(0.75 n) + 1`` of
    each, in that order.  Those prefixes, rare shingles first, are grouped by
    shingle; documents that share one get a common group label.  Most documents
-   share none and are done.
+   share none and are done.  Longer sets also carry a parity bitmap, whose distance to
+   another is never more than that of the sets; a set too far from all others of its
+   group is dropped before any shingles are sent.
 3. Within a group the sets are stored in a prefix tree, and each is compared with
    the whole tree at once: overlaps of common beginnings are counted once, and a
    subtree is left when even its remaining length could not reach the threshold.
@@ -44,6 +46,8 @@ PERCENT = 75
 FREQUENT_SHINGLES = 1 << 18
 #: Shingles counted together in a task, and shingles of one block of a group.
 COUNTED_TOGETHER, BLOCK_SHINGLES = 1 << 21, 1 << 20
+#: Sets of at least so many shingles are compared by bitmap first.
+BITMAP_FROM = 256
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -73,6 +77,39 @@ def overlap_needed(a: int, b: int, percent: int = PERCENT) -> int:
     return -(-percent * (a + b) // (100 + percent))
 
 
+def parity_bitmap(shingles: np.ndarray) -> bytes | None:
+    """One bit for each value of the last bits of a hash: whether an odd number of shingles has it."""
+    if len(shingles) < BITMAP_FROM:
+        return None
+    width = 1 << len(shingles).bit_length()
+    odd = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_link(sizes: np.ndarray, bitmaps: list[bytes | None], percent: int = PERCENT) -> np.ndarray:
+    """Which sets of a group could link with another of it, by their bitmaps."""
+    keep = np.array([b is None for b in bitmaps])
+    widths = np.array([len(b or b"") for b in bitmaps])
+    for width in np.unique(widths[widths > 0]):
+        # Sets of like size have this width or twice as much; halves of a longer map add up.
+        own, longer = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+        maps = [np.frombuffer(bitmaps[i], np.uint64) for i in own]
+        for i in longer:
+            whole = np.frombuffer(bitmaps[i], np.uint64)
+            maps.append(whole[:len(whole) // 2] ^ whole[len(whole) // 2:])
+        ids, table = np.concatenate((own, longer)), np.stack(maps)
+        if keep.any() and width * 4 <= BITMAP_FROM:
+            keep[own] = True  # their partner may be too short for a bitmap
+        for k, i in enumerate(own):
+            apart = np.bitwise_count(table ^ table[k]).sum(1, dtype=np.int64)
+            total = sizes[ids] + sizes[i]
+            near = apart <= total + 2 * (-percent * total // (100 + percent))
+            near[k] = False
+            if near.any():
+                keep[ids[near]] = keep[i] = True
+    return keep
+
+
 class PrefixTree:
     """Sets of ascending codes, stored so that common beginnings are kept once."""
 
@@ -162,7 +199,7 @@ def link_sets(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
     return [root(i) for i in range(len(sets))]
 
 
-_SET_ROWS = "doc_id long, n_shingles long, set_id long, shingle long, seen long, label long"
+_SET_ROWS = "doc_id long, n_shingles long, set_id long, shingle long, seen long, label long, bitmap binary"
 
 
 def _hash_sets(words: int):
@@ -183,13 +220,14 @@ def _hash_sets(words: int):
             empty = pa.repeat(none, int(again.sum()))
             return pa.RecordBatch.from_arrays(
                 [empty, empty, empty, pa.array(flat[starts][again].view(np.int64)),
-                 pa.array(seen[again]), pa.array(label[again])], names=_names(_SET_ROWS))
+                 pa.array(seen[again]), pa.array(label[again]), pa.nulls(len(empty), pa.binary())], names=_names(_SET_ROWS))
 
         for batch in batches:
-            sizes, ids = [], []
+            sizes, ids, bitmaps = [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 key = _set_id(shingles)
                 sizes.append(len(shingles))
+                bitmaps.append(parity_bitmap(shingles))
                 ids.append(key)
                 if key is not None and key not in held:
                     held[key] = shingles
@@ -201,7 +239,7 @@ def _hash_sets(words: int):
             empty = pa.repeat(none, batch.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 empty, empty, empty], names=_names(_SET_ROWS))
+                 empty, empty, empty, pa.array(bitmaps, pa.binary())], names=_names(_SET_ROWS))
         if held:
             yield recurring()
     return run
@@ -306,6 +344,17 @@ def _packed_sets(words: int):
     return run
 
 
+def _drop_distant(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in group_runs(batches, "task"):
+            task, sizes = table["task"].to_numpy(), table["n_shingles"].to_numpy()
+            bitmaps = table["bitmap"].to_pylist()
+            cuts = [0, *(np.flatnonzero(task[1:] != task[:-1]) + 1).tolist(), len(task)]
+            keep = [may_link(sizes[a:b], bitmaps[a:b], percent) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            yield from table.select(["task", "set_id"]).filter(pa.array(np.concatenate(keep))).combine_chunks().to_batches()
+    return run
+
+
 def _link_groups(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in group_runs(batches, "task"):
@@ -353,7 +402,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select(F.xxhash64("pivot", F.least("part", "other"), F.greatest("part", "other"))
                      .alias("task"), "set_id"))
-    chosen = (sets.join(members.select("set_id").distinct(), "set_id", "left_semi")
+    of_set = (hashed.filter("set_id is not null").groupBy("set_id")
+              .agg(F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap")))
+    tasks, _ = store(tasks.join(of_set, "set_id").select("task", "set_id", "n_shingles", "bitmap")
+                     .repartition("task").sortWithinPartitions("task")
+                     .mapInArrow(_drop_distant(percent), "task long, set_id long"), "shingle-tasks")
+    chosen = (sets.join(tasks.select("set_id").distinct(), "set_id", "left_semi")
               .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
     chosen, _ = store(chosen, "shingle-members")
     packed = keep_ids(docs, chosen, "doc_id").mapInArrow(_packed_sets(words), "set_id long, shingles binary")

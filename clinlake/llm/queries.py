@@ -51,9 +51,9 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Each document encoded into BPE tokens and decoded again."""
-    return bpe.decode(bpe.encode(_table(spark, base, "documents"))).select(
+    return bpe.encode(_table(spark, base, "documents"), with_decoded=True).select(
         "doc_id", F.expr("octet_length(input_ids) div 4").alias("n_tokens"),
-        F.sha2("input_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+        F.sha2("input_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
