@@ -16,7 +16,6 @@ modification time.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +34,12 @@ def listing_path(base: str) -> str:
     return table_path(base, "doc_files")
 
 
-def _stamp(path: str) -> tuple:
-    try:
-        st = os.stat(path)
-        return (st.st_size, st.st_mtime_ns)
-    except OSError:
-        return ()
+def _stamp(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of each file at ``path``, in whatever store it lies."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple((f.getPath().toString(), f.getLen(), f.getModificationTime())
+                 for f in store.listStatus(target))
 
 
 def listing(spark: SparkSession, base: str) -> DataFrame:
@@ -53,7 +52,7 @@ VERSION_ID = ["file_path", "file_modification_time", "content_hash"]
 
 def parse_listing(listing: DataFrame) -> DataFrame:
     """Parse every listed row (repeats included); no shuffle of document text or trees."""
-    return parse_documents(spread(listing))
+    return parse_documents(listing)
 
 
 def distinct_versions_of(df: DataFrame, *extra: str) -> DataFrame:
@@ -61,19 +60,6 @@ def distinct_versions_of(df: DataFrame, *extra: str) -> DataFrame:
     return df.dropDuplicates([*VERSION_ID, *extra])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a coarsely split input at least one partition per core.
-
-    A listing stored in a few large row groups would otherwise be parsed by a
-    few tasks.  Inputs that already have enough partitions - any large one -
-    are left as they are, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parsed_versions(spark: SparkSession, base: str, reuse: bool = True) -> DataFrame:
     """Every listed row of ``base``, parsed once (repeated listings included).
 
@@ -81,7 +67,7 @@ def parsed_versions(spark: SparkSession, base: str, reuse: bool = True) -> DataF
     ``root_namespace``, ``is_clinical`` and the typed tree ``doc``.
     """
     path = listing_path(base)
-    key = (spark.sparkContext.applicationId, path, _stamp(path))
+    key = (spark.sparkContext.applicationId, path, _stamp(spark, path))
     if reuse:
         with _LOCK:
             hit = _CACHE.get(key)
@@ -103,7 +89,7 @@ def derived(spark: SparkSession, base: str, name: str, build) -> DataFrame:
     like the corpus itself, so reports sharing a fact table extract it once.
     """
     path = listing_path(base)
-    key = (spark.sparkContext.applicationId, path, _stamp(path), name)
+    key = (spark.sparkContext.applicationId, path, _stamp(spark, path), name)
     with _LOCK:
         hit = _CACHE.get(key)
     if hit is not None:
@@ -128,9 +114,3 @@ def clinical(parsed: DataFrame) -> DataFrame:
 def well_formed(parsed: DataFrame) -> DataFrame:
     """Versions that are well-formed XML, whatever their vocabulary."""
     return parsed.filter(~F.col("malformed"))
-
-
-def clear_cache() -> None:
-    """Forget materialised corpora; later jobs parse again."""
-    with _LOCK:
-        _CACHE.clear()

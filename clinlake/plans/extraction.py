@@ -300,8 +300,3 @@ def document_fact_counts(spark: SparkSession, base: str) -> DataFrame:
     return counts.select("file_path", "file_modification_time", "data_type", "complete_facts",
                          "reference_facts",
                          (F.col("complete_facts") - F.col("reference_facts")).alias("dropped"))
-
-
-def source_of(df: DataFrame) -> DataFrame:
-    """Add ``source``, the sending organisation's landing folder."""
-    return df.withColumn("source", landing_source("file_path"))

@@ -118,13 +118,6 @@ EXTRACTOR_COLS_OBS = VERSION_COLS + FACT_SECTION_COLS + ["data_type", "fact_posi
 EXTRACTOR_COLS_PROC = VERSION_COLS + FACT_SECTION_COLS + ["data_type", "fact_position"] + PROC_FIELDS
 
 
-def extractor_rows(parsed: DataFrame, kind: str) -> DataFrame:
-    """Rows of one complete-mode extractor, with the columns of its published shape."""
-    if kind in OBSERVATION_EXTRACTORS:
-        return observation_facts(parsed, [kind]).select(*EXTRACTOR_COLS_OBS)
-    return procedure_facts(parsed, [kind]).select(*EXTRACTOR_COLS_PROC)
-
-
 def fact_key(id_col: str, ext_col: str) -> Column:
     """``id^extension`` (extension empty when NULL), or ``#type#position`` without an id."""
     return F.when(F.col(id_col).isNotNull(),

@@ -103,7 +103,8 @@ def vitals_wide(spark: SparkSession, base: str,
         hit = (F.col("obs_code") == code) & F.col("value").isNotNull()
         aggs.append(F.max_by(F.when(hit, F.col("value")), F.when(hit, order))
                     .alias("c_" + code.replace("-", "_")))
-    return rows.groupBy("file_path", "file_modification_time").agg(*aggs)
+    return (rows.groupBy("file_path", "file_modification_time", "content_hash").agg(*aggs)
+            .drop("content_hash"))
 
 
 def _numeric_labs(spark: SparkSession, base: str) -> DataFrame:

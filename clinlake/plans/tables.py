@@ -229,14 +229,6 @@ def procedures_gold_complete(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- audits
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, how)
-
-
 def ignored_late_changes(spark: SparkSession, base: str) -> DataFrame:
     """Change rows the upsert ignored because a newer row already held their key."""
     target = prior_observations(spark, base)

@@ -10,8 +10,6 @@ Two shapes of input carry the same columns:
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, StringType, StructField, StructType,
@@ -27,12 +25,15 @@ LISTING_SCHEMA = StructType([
     StructField("value", StringType()),
 ])
 
-_ONE_MICROSECOND = dt.timedelta(microseconds=1)
 
 LINEAGE = ["file_path", "file_name", "file_size", "file_block_start",
            "file_block_length", "file_modification_time"]
 
 
+#: For the file source, which otherwise skips files a week older than the newest.
+ANY_AGE = "36500d"
+
+
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` stored as ``<base>/<name>.parquet``."""
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -70,8 +71,8 @@ def decoded_name(name):
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path`` with its whole text in ``value``.
 
-    A file is one unsplittable row; empty files and names starting with ``_``
-    or ``.`` are skipped by the file source.
+    A file is one unsplittable row; names starting with ``_`` or ``.`` are
+    skipped by the file source.
     """
     raw = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     return with_file_lineage(raw)
@@ -79,13 +80,14 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_documents(spark: SparkSession, path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files under ``path`` as a stream, each file once, whole text per row.
+    """New files under ``path`` as a stream, each path once, whole text per row.
 
-    The file source remembers the files it has listed in the query's
-    checkpoint, so a restart picks up only unseen files.
+    The file source remembers the paths it has listed in the query's
+    checkpoint, so a restart picks up only unseen ones, however old.  A file
+    overwritten in place is not read again; :func:`changed_documents` finds those.
     """
     reader = (spark.readStream.format("text").option("wholetext", True)
-              .option("recursiveFileLookup", True))
+              .option("recursiveFileLookup", True).option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return with_file_lineage(reader.load(path))
@@ -108,10 +110,11 @@ def changed_documents(spark: SparkSession, path: str, bronze: DataFrame) -> Data
     """
     pair = ["file_path", "file_modification_time"]
     pending = list_files(spark, path).join(bronze.select(*pair).distinct(), pair, "left_anti")
-    oldest = pending.agg(F.min("file_modification_time")).first()[0]
-    if oldest is None:
+    # Told in the session's time zone, which the reader's option is read in, too.
+    before = F.min("file_modification_time") - F.expr("interval 1 microsecond")
+    since = pending.agg(F.date_format(before, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).first()[0]
+    if since is None:
         return read_documents(spark, path).filter(F.lit(False))
-    since = (oldest - _ONE_MICROSECOND).strftime("%Y-%m-%dT%H:%M:%S.%f")
     raw = (spark.read.option("recursiveFileLookup", True).option("modifiedAfter", since)
            .text(path, wholetext=True))
     return with_file_lineage(raw).join(pending, pair, "left_semi")

@@ -64,3 +64,17 @@ def test_stream_documents_takes_each_file_once(spark):
     run()
     got = spark.read.parquet(out + "/data").groupBy("file_name").agg(F.count("*").alias("n"))
     assert {r.file_name: r.n for r in got.collect()} == {"a.xml": 1, "b.xml": 1}
+
+
+def test_changed_documents_east_of_utc(spark):
+    folder = tempfile.mkdtemp(prefix="clinlake-zone-")
+    _write(folder, "a.xml", "<a/>", 1_700_000_000)
+    none = spark.createDataFrame([], "file_path string, file_modification_time timestamp")
+    zone = os.environ.get("TZ", "UTC")
+    try:
+        os.environ["TZ"] = "Europe/Berlin"
+        time.tzset()
+        assert L.changed_documents(spark, folder, none).count() == 1
+    finally:
+        os.environ["TZ"] = zone
+        time.tzset()
