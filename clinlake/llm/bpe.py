@@ -218,7 +218,10 @@ def encode(docs: DataFrame, path: str | None = None, with_decoded: bool = False)
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """``doc_id, input_ids, text``: packed token ids turned back into text."""
+    """``doc_id, input_ids, text``: packed token ids turned back into text.
+
+    Meant for stored ids; to encode and decode in one go, use ``encode(with_decoded=True)``.
+    """
     definition = _vocabulary(encoded, path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
