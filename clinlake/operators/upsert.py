@@ -44,6 +44,12 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def latest_with_ties(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Every row that shares the first place of its key under ``order``."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
 def upsert_latest(target: DataFrame, changes: DataFrame, keys: Sequence[str],
                   sequence: str, extra_order: Sequence[Column] = (),
                   tiebreak: Sequence[str] | None = None) -> DataFrame:

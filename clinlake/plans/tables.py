@@ -192,25 +192,37 @@ PROC_COMPLETE_COLS = [
     "proc_status", "proc_id", "proc_id_extension", "proc_text_ref", "proc_mood"]
 
 
+COMPLETE_OBS_ORDER = [X.LAB_RESULTS]
+COMPLETE_PROC_ORDER = [X.SURGICAL_PROCEDURE]
+
+
+def complete_order(preferred: list[str]) -> list[Column]:
+    """Latest version first, then the preferred fact types."""
+    return [F.col("file_modification_time").desc_nulls_last(), preference("data_type", preferred)]
+
+
+def coded_observations(spark: SparkSession, base: str) -> DataFrame:
+    """Every coded observation of every version, with its fact key."""
+    return (E.observations_complete_frame(spark, base).filter(F.col("obs_code").isNotNull())
+            .withColumn("fact_key", FX.fact_key("obs_id", "obs_id_extension")))
+
+
+def coded_procedures(spark: SparkSession, base: str) -> DataFrame:
+    """Every coded procedure of every version, with its fact key."""
+    return (E.procedures_complete_frame(spark, base).filter(F.col("proc_code").isNotNull())
+            .withColumn("fact_key", FX.fact_key("proc_id", "proc_id_extension")))
+
+
 def observations_complete_table(spark: SparkSession, base: str) -> DataFrame:
     """Every coded observation, latest version per (title, date, org, patient, fact key)."""
-    frame = E.observations_complete_frame(spark, base)
-    candidates = (frame.filter(F.col("obs_code").isNotNull())
-                  .withColumn("fact_key", FX.fact_key("obs_id", "obs_id_extension")))
-    order = [F.col("file_modification_time").desc_nulls_last(),
-             preference("data_type", [X.LAB_RESULTS])]
-    return latest_by_key(candidates, COMPLETE_KEY, order).select(*OBS_COMPLETE_COLS,
-                                                                  "fact_position")
+    return latest_by_key(coded_observations(spark, base), COMPLETE_KEY, complete_order(COMPLETE_OBS_ORDER)
+                         ).select(*OBS_COMPLETE_COLS, "fact_position")
 
 
 def procedures_complete_table(spark: SparkSession, base: str) -> DataFrame:
     """Every coded procedure, latest version per (title, date, org, patient, fact key)."""
-    frame = E.procedures_complete_frame(spark, base)
-    candidates = (frame.filter(F.col("proc_code").isNotNull())
-                  .withColumn("fact_key", FX.fact_key("proc_id", "proc_id_extension")))
-    order = [F.col("file_modification_time").desc_nulls_last(),
-             preference("data_type", [X.SURGICAL_PROCEDURE])]
-    return latest_by_key(candidates, COMPLETE_KEY, order).select(*PROC_COMPLETE_COLS)
+    return latest_by_key(coded_procedures(spark, base), COMPLETE_KEY, complete_order(COMPLETE_PROC_ORDER)
+                         ).select(*PROC_COMPLETE_COLS)
 
 
 def observations_gold_complete(spark: SparkSession, base: str) -> DataFrame:
