@@ -42,11 +42,14 @@ def to_silver(bronze: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- jobs
 
+def _publish(spark: SparkSession, df: DataFrame, layer: tuple[str, str, str]) -> DataFrame:
+    name, quality, comment = layer
+    return publish_table(spark, df, name, quality, comment, scratch_dir(spark, name))
+
+
 def bronze_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Load every listed file version into the bronze table, tagged and commented."""
-    bronze = B.to_bronze(listing(spark, base))
-    name, quality, comment = BRONZE_TABLE
-    return publish_table(spark, bronze, name, quality, comment, scratch_dir(spark, name))
+    return _publish(spark, B.to_bronze(listing(spark, base)), BRONZE_TABLE)
 
 
 def bronze_incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -80,62 +83,47 @@ def ingest_batch_summary(spark: SparkSession, base: str) -> DataFrame:
     return B.batch_summary(ingest_log(spark, base))
 
 
-def bronze_appends_only(spark: SparkSession, base: str) -> DataFrame:
-    """Log rows of the commits that only appended, skipping those that rewrote rows."""
-    return B.append_only_commits(ingest_log(spark, base))
+def bronze_appends_only(spark: SparkSession, base: str, after_batch: int | None = None) -> DataFrame:
+    """Log rows of the commits that only appended, skipping those that rewrote rows.
+
+    A reader that goes on where it stopped passes the last batch it took as ``after_batch``.
+    """
+    return B.append_only_commits(ingest_log(spark, base), after_batch)
+
+
+def _bronze_and_silver(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Both layers as written; silver is parsed from the bronze table, not from the listing."""
+    bronze = bronze_ingest(spark, base)
+    return bronze, _publish(spark, to_silver(bronze), SILVER_TABLE)
 
 
 def silver_parse(spark: SparkSession, base: str) -> DataFrame:
     """Parse bronze into the silver table (tree kept, raw text only for malformed rows)."""
-    bronze = B.to_bronze(listing(spark, base))
-    silver = to_silver(bronze)
-    name, quality, comment = SILVER_TABLE
-    table = publish_table(spark, silver, name, quality, comment, scratch_dir(spark, name))
-    return table.select(*SILVER_COLS)
+    _, silver = _bronze_and_silver(spark, base)
+    return silver.select(*SILVER_COLS)
 
 
 def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per source: row counts of both layers, outcomes, and rows missing on either side."""
-    key = LINEAGE
-    b = bronze.select(*key).withColumn("source", landing_source("file_path"))
-    s = silver.select(*key, "malformed").withColumn("source", landing_source("file_path"))
-
-    def null_safe(left, right):
-        cond = None
-        for k in key:
-            c = left[k].eqNullSafe(right[k])
-            cond = c if cond is None else cond & c
-        return cond
-    missing = b.join(s, null_safe(b, s), "left_anti").groupBy("source").agg(
-        F.count(F.lit(1)).alias("missing"))
-    extra = s.join(b, null_safe(s, b), "left_anti").groupBy("source").agg(
-        F.count(F.lit(1)).alias("extra"))
-    b_counts = b.groupBy("source").agg(F.count(F.lit(1)).alias("bronze_rows"))
-    s_counts = s.groupBy("source").agg(
-        F.count(F.lit(1)).alias("silver_rows"),
-        F.count(F.when(~F.col("malformed"), 1)).alias("parsed"),
-        F.count(F.when(F.col("malformed"), 1)).alias("quarantined"))
-    out = (b_counts.join(s_counts, "source", "full_outer")
-           .join(missing, "source", "left").join(extra, "source", "left"))
-    return out.select(
-        "source",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-          for c in ["bronze_rows", "silver_rows", "parsed", "quarantined", "missing", "extra"]])
+    """Per source: row counts of both layers, outcomes, and rows missing on either side.
 
+    Rows are matched one to one on all file columns, so a silver row that was
+    lost counts as missing and one that was written twice as extra, even where
+    their numbers cancel out.
+    """
+    rows = (bronze.select(*LINEAGE, F.lit(1).alias("b"), F.lit(0).alias("s"), F.lit(0).alias("bad"))
+            .unionByName(silver.select(*LINEAGE, F.lit(0).alias("b"), F.lit(1).alias("s"),
+                                       F.col("malformed").cast("int").alias("bad"))))
+    per_file = rows.groupBy(*LINEAGE).agg(*[F.sum(c).alias(c) for c in ["b", "s", "bad"]])
+    return per_file.groupBy(landing_source("file_path").alias("source")).agg(
+        F.sum("b").alias("bronze_rows"), F.sum("s").alias("silver_rows"),
+        F.sum(F.col("s") - F.col("bad")).alias("parsed"), F.sum("bad").alias("quarantined"),
+        F.sum(F.greatest(F.col("b") - F.col("s"), F.lit(0))).alias("missing"),
+        F.sum(F.greatest(F.col("s") - F.col("b"), F.lit(0))).alias("extra"))
 
-def bronze_silver_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    """Check every bronze row reached silver exactly once, per source.
 
-    Both layers are compared on their file columns only: bronze keys come from
-    the listing with a content hash (no text is shuffled), silver rows from the
-    parsed corpus.
-    """
-    lst = listing(spark, base)
-    bronze = (lst.select(*LINEAGE, F.sha2("value", 256).alias("content_hash"))
-              .dropDuplicates(["file_path", "file_modification_time", "content_hash"]))
-    silver = corpus.distinct_versions_of(
-        corpus.parsed_versions(spark, base).select(*LINEAGE, "content_hash", "malformed"))
-    return reconcile(bronze, silver)
+def bronze_silver_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Check, per source, that every row of the written bronze table is in silver exactly once."""
+    return reconcile(*_bronze_and_silver(spark, base))
 
 
 def ingest_quality_report(spark: SparkSession, base: str) -> DataFrame:

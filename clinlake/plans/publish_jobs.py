@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import extract as X
 from clinlake.operators.upsert import change_feed
 from clinlake.plans import facts as FX
 from clinlake.plans import ingest as I
@@ -30,19 +26,19 @@ def _insert_log(df: DataFrame, cols: list[str]) -> DataFrame:
 def published_tables(spark: SparkSession, base: str) -> DataFrame:
     """Publish bronze, silver and both fact tables as named, tagged, commented tables."""
     root = scratch_dir(spark, "published")
-    bronze = B.to_bronze(I.listing(spark, base))
-    silver = I.to_silver(bronze)
+    rows = []
+
+    def publish(layer: tuple[str, str, str], df: DataFrame) -> DataFrame:
+        table = publish_table(spark, df, *layer, f"{root}/{layer[0]}")
+        rows.append((*layer, table.count()))
+        return table
+
+    # Each layer is computed from the table written before it.
+    silver = publish(SILVER_TABLE, I.to_silver(publish(BRONZE_TABLE, B.to_bronze(I.listing(spark, base)))))
     target_obs = T.prior_observations(spark, base)
     target_proc = T.prior_procedures(spark, base)
-    gold_obs = T.refresh_observations(target_obs, T._observation_changes(spark, base))
-    gold_proc = T.refresh_procedures(target_proc, T._procedure_changes(spark, base))
-
-    rows = []
-    for (name, quality, comment), df in [(BRONZE_TABLE, bronze), (SILVER_TABLE, silver),
-                                         (OBSERVATIONS_TABLE, gold_obs),
-                                         (PROCEDURES_TABLE, gold_proc)]:
-        table = publish_table(spark, df, name, quality, comment, f"{root}/{name}")
-        rows.append((name, quality, comment, table.count()))
+    publish(OBSERVATIONS_TABLE, T.refresh_observations(target_obs, FX.observations_union_reference(silver)))
+    publish(PROCEDURES_TABLE, T.refresh_procedures(target_proc, FX.procedures_union_reference(silver)))
     # Row-level change history of each table, next to it.
     _insert_log(spark.table(BRONZE_TABLE[0]), B.PAIR).write.parquet(
         f"{root}/{BRONZE_TABLE[0]}_changes")
@@ -68,11 +64,9 @@ def refresh_layers(spark: SparkSession, listing: DataFrame, log: DataFrame,
                    target_obs: DataFrame, target_proc: DataFrame, out_root: str) -> list[tuple]:
     """Bring bronze, silver and both fact tables up to date with unloaded versions.
 
-    New table versions are written into fresh folders under ``out_root``; a
-    manifest naming them is written last, so a run stopped midway leaves the
-    previous manifest - and every table it names - as the current state.
+    New table versions are written into fresh folders under ``out_root``, so a
+    run stopped midway leaves the tables it started from as they were.
     """
-    batch_id = B.next_batch_id(log)
     appended = (B.unloaded_versions(listing, log)
                 .withColumn("load_datetime", F.current_timestamp())
                 .select(*B.BRONZE_COLS))
@@ -83,18 +77,11 @@ def refresh_layers(spark: SparkSession, listing: DataFrame, log: DataFrame,
     I.to_silver(bronze).write.parquet(silver_dir)
     silver = spark.read.parquet(silver_dir)
 
-    parsed = silver.withColumn("content_hash", F.lit(None).cast("string"))
-    obs_changes = (FX.observation_facts(parsed, mode=X.REFERENCE, with_header=True)
-                   .filter(F.col("obs_code").isNotNull())
-                   .withColumn("insert_date", F.current_timestamp())
-                   .select(*FX.OBS_TABLE_COLS))
-    proc_changes = (FX.procedure_facts(parsed, mode=X.REFERENCE, with_header=True)
-                    .filter(F.col("proc_code").isNotNull()).select(*FX.PROC_TABLE_COLS))
     obs_dir, proc_dir = f"{out_root}/observations", f"{out_root}/procedures"
-    T.refresh_observations(target_obs, obs_changes).write.parquet(obs_dir)
-    T.refresh_procedures(target_proc, proc_changes).write.parquet(proc_dir)
+    T.refresh_observations(target_obs, FX.observations_union_reference(silver)).write.parquet(obs_dir)
+    T.refresh_procedures(target_proc, FX.procedures_union_reference(silver)).write.parquet(proc_dir)
     log_dir = f"{out_root}/ingest_log"
-    B.log_rows(bronze, batch_id).write.parquet(log_dir)
+    B.log_rows(bronze, B.next_batch_id(log)).write.parquet(log_dir)
 
     obs_feed = change_feed(T.reduce_observations_target(target_obs), spark.read.parquet(obs_dir),
                            T.OBS_KEY, FX.OBS_TABLE_COLS, ignore=["insert_date"])
@@ -106,26 +93,11 @@ def refresh_layers(spark: SparkSession, listing: DataFrame, log: DataFrame,
     n_silver = spark.read.parquet(silver_dir).count()
     obs_added, obs_replaced = _counts(spark.read.parquet(obs_dir + "_changes"))
     proc_added, proc_replaced = _counts(spark.read.parquet(proc_dir + "_changes"))
-    manifest = {"batch_id": batch_id, "bronze": bronze_dir, "silver": silver_dir,
-                "observations": obs_dir, "procedures": proc_dir, "ingest_log": log_dir}
-    _write_manifest(spark, out_root, manifest)
     return [(BRONZE_TABLE[0], n_bronze, 0), (SILVER_TABLE[0], n_silver, 0),
             (OBSERVATIONS_TABLE[0], obs_added, obs_replaced),
             (PROCEDURES_TABLE[0], proc_added, proc_replaced)]
 
 
-def _write_manifest(spark: SparkSession, out_root: str, manifest: dict) -> None:
-    text = json.dumps(manifest, sort_keys=True)
-    path = f"{out_root}/_manifest"
-    if out_root.startswith("file:") or "://" not in out_root:
-        local = out_root.removeprefix("file:")
-        with open(os.path.join(local, "_manifest.tmp"), "w") as fh:
-            fh.write(text)
-        os.replace(os.path.join(local, "_manifest.tmp"), os.path.join(local, "_manifest"))
-    else:
-        spark.createDataFrame([(text,)], "manifest string").coalesce(1).write.text(path)
-
-
 def medallion_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Run the four layers for unloaded files and report rows added and replaced."""
     rows = refresh_layers(spark, I.listing(spark, base), I.ingest_log(spark, base),

@@ -101,15 +101,18 @@ def batch_summary(log: DataFrame) -> DataFrame:
                     "max_delay_seconds"))
 
 
-def append_only_commits(log: DataFrame) -> DataFrame:
+def append_only_commits(log: DataFrame, after_batch: int | None = None) -> DataFrame:
     """Rows of load batches that only appended new versions.
 
     A batch that re-loaded a version an earlier batch already held rewrote
     existing rows; such commits are skipped whole, as a change-skipping
-    incremental reader does.  Replayed copies of a row count once.
+    incremental reader does.  Replayed copies of a row count once.  With
+    ``after_batch`` only later batches are returned; whether they rewrote rows is
+    still judged against the whole log.
     """
     first_batch = log.groupBy(*PAIR).agg(F.min("batch_id").alias("first_batch"))
     rewriting = (log.join(first_batch, PAIR)
                  .filter(F.col("batch_id") > F.col("first_batch"))
                  .select("batch_id").distinct())
-    return log.join(rewriting, "batch_id", "left_anti").select(*LOG_COLS).distinct()
+    wanted = log if after_batch is None else log.filter(F.col("batch_id") > after_batch)
+    return wanted.join(rewriting, "batch_id", "left_anti").select(*LOG_COLS).distinct()

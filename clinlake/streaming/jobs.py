@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.text import landing_source
-from clinlake.operators import extract as X
 from clinlake.operators.parse import is_malformed
 from clinlake.plans import facts as FX
 from clinlake.plans import ingest as I
@@ -126,17 +125,10 @@ def upsert_batch(kind: str, table_root: str):
         state_id = batch_id + 1
         base_id = snapshots.latest_before(spark, table_root, state_id)
         target = spark.read.parquet(snapshots.snapshot_dir(table_root, base_id))
-        parsed = batch.withColumn("content_hash", F.lit(None).cast("string"))
         if kind == "observations":
-            changes = (FX.observation_facts(parsed, mode=X.REFERENCE, with_header=True)
-                       .filter(F.col("obs_code").isNotNull())
-                       .withColumn("insert_date", F.current_timestamp())
-                       .select(*FX.OBS_TABLE_COLS))
-            new_state = T.refresh_observations(target, changes)
+            new_state = T.refresh_observations(target, FX.observations_union_reference(batch))
         else:
-            changes = (FX.procedure_facts(parsed, mode=X.REFERENCE, with_header=True)
-                       .filter(F.col("proc_code").isNotNull()).select(*FX.PROC_TABLE_COLS))
-            new_state = T.refresh_procedures(target, changes)
+            new_state = T.refresh_procedures(target, FX.procedures_union_reference(batch))
         snapshots.write_snapshot(new_state, table_root, state_id)
     return apply
 
@@ -222,10 +214,12 @@ def malformed_rate_stream(spark: SparkSession, base: str) -> DataFrame:
     """Daily share of malformed versions per source, repeated listings counted once."""
     apply_required_conf(spark)
     root = scratch_dir(spark, "malformed_rate")
-    per_day = (_versions_stream(spark, base, LISTING_FILE)
-               .select(landing_source("file_path").alias("source"),
-                       F.to_date("file_modification_time").alias("day"),
+    per_day = (stream_listing(spark, base, LISTING_FILE)
+               .select(*B.PAIR, F.sha2("value", 256).alias("content_hash"),
                        is_malformed(F.col("value")).alias("bad"))
+               .dropDuplicates([*B.PAIR, "content_hash"])
+               .select(landing_source("file_path").alias("source"),
+                       F.to_date("file_modification_time").alias("day"), "bad")
                .groupBy("source", "day").agg(F.count(F.lit(1)).alias("versions"),
                                              F.count(F.when(F.col("bad"), 1)).alias("malformed")))
     _run(_complete_to_snapshots(per_day, f"{root}/rate", f"{root}/_checkpoints/rate"))

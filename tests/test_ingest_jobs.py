@@ -92,3 +92,38 @@ def test_silver_parse_flags_each_bronze_row_once(spark, odd_dir):
     bad = silver.filter("malformed")
     assert bad.filter("_corrupt_record IS NULL").count() == 0
     assert silver.filter("NOT malformed AND _corrupt_record IS NOT NULL").count() == 0
+
+
+def test_silver_takes_load_times_from_the_written_bronze_table(spark, tiny_dir):
+    silver = I.silver_parse(spark, tiny_dir)
+    bronze = spark.table("ccda_ingest_bronze")
+    assert ({r[0] for r in silver.select("bz_load_datetime").distinct().collect()}
+            == {r[0] for r in bronze.select("load_datetime").distinct().collect()})
+
+
+def test_reconciliation_finds_a_lost_and_a_doubled_row_of_one_source(spark):
+    def row(name, *more):
+        return (f"file:///landing/clinical/north/2025/01/{name}", name, 3, 0, 3, dt.datetime(2025, 1, 1), *more)
+    cols = ("file_path string, file_name string, file_size long, file_block_start long, "
+            "file_block_length long, file_modification_time timestamp")
+    bronze = spark.createDataFrame([row("a.xml"), row("b.xml"), row("c.xml")], cols)
+    silver = spark.createDataFrame([row("b.xml", True), row("c.xml", False), row("c.xml", False)],
+                                   cols + ", malformed boolean")
+    assert [r.asDict() for r in I.reconcile(bronze, silver).collect()] == [
+        {"source": "north", "bronze_rows": 3, "silver_rows": 3, "parsed": 2, "quarantined": 1,
+         "missing": 1, "extra": 1}]
+
+
+def test_appended_rows_after_a_batch(spark, small_dir):
+    rows = [tuple(_norm(v) for v in r) for r in _duck(small_dir, """
+        SELECT DISTINCT file_path, file_modification_time, batch_id FROM ingested_files""")[1]]
+    first = {}
+    for path, time, batch in rows:
+        first[path, time] = min(batch, first.get((path, time), batch))
+    rewriting = {b for p, t, b in rows if b > first[p, t]}
+    start = sorted({b for _, _, b in rows})[len({b for _, _, b in rows}) // 2]
+    for after in [None, start]:
+        expected = {r for r in rows if r[2] not in rewriting and (after is None or r[2] > after)}
+        got = {(r.file_path, _norm(r.file_modification_time), r.batch_id)
+               for r in I.bronze_appends_only(spark, small_dir, after).collect()}
+        assert got == expected and got
