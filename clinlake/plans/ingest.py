@@ -144,7 +144,10 @@ def ingest_quality_report(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.when(~F.col("malformed") & ~F.col("is_clinical"), 1)).alias("foreign"),
         F.count(F.when(F.col("is_empty"), 1)).alias("empty"),
         F.sum("file_size").alias("bytes"))
-    out = listed.join(versions, "source").join(per_path, "source")
+    # Files outside any source folder have a NULL source and form a group of their own.
+    out = listed
+    for part, key in [(versions, "version_source"), (per_path, "path_source")]:
+        out = out.join(part.withColumnRenamed("source", key), F.col("source").eqNullSafe(F.col(key)))
     return out.select("source", "listed_rows", "versions",
                       (F.col("listed_rows") - F.col("versions")).alias("repeated_rows"),
                       "paths", F.col("overwritten_paths").cast("long"),

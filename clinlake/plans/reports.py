@@ -325,7 +325,7 @@ def stratified_document_sample(spark: SparkSession, base: str, fraction: float =
          % F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
     scored = h.select("source", "file_path", "file_modification_time", "document_date",
                       u.alias("u"))
-    minimum = scored.groupBy("source").agg(F.min("u").alias("min_u"))
-    kept = (scored.join(minimum, "source")
+    minimum = scored.groupBy(F.col("source").alias("of_source")).agg(F.min("u").alias("min_u"))
+    kept = (scored.join(minimum, F.col("source").eqNullSafe(F.col("of_source")))
             .filter((F.col("u") < fraction) | (F.col("u") == F.col("min_u"))))
     return kept.select("source", "file_path", "file_modification_time", "document_date")
