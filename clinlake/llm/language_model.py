@@ -1,12 +1,16 @@
 """Text likelihood from a log-bilinear neural model and corpus-wide word counts.
 
-A word's probability is that of its class, given the five words before it, times
-the word's share of its class.  Classes follow from a word's last letters.  The
-class part is a log-bilinear model: vectors of the context words, weighted by
-position, add up to a prediction, and its products with the class vectors,
-normalised over all classes, are the probabilities.  Each task trains it with
-noise-contrastive estimation on the training documents it reads, all from the same
-start, and the parameters are averaged by the number of words seen.
+A word's probability is its share of the corpus times what the five words before it
+change about that.  The change is a log-bilinear model of words: vectors of the
+context words, weighted by position, add up to a prediction, whose product with the
+word's own vector, plus its bias, is the logarithm of the factor.  Noise-contrastive
+estimation learns it from every word of the training documents, against noise words
+drawn as often as they occur; probabilities learnt in this way add up to about one
+without a sum over the vocabulary.  Each task trains on the documents it reads, all
+from the same start, and each parameter is averaged by how often it was in use.
+
+No vocabulary is fixed beforehand: a word's vectors are the sum of two rows of a
+table, chosen by its hash, so that words which share one row differ in the other.
 
 Word counts come from all training documents.  The most frequent words, a fixed
 number, are sent to the tasks; occurrences of the rarer ones are joined with their
@@ -27,160 +31,205 @@ from clinlake.llm.arrays import SPACE, Block, RangeHash, blocks, byte_codes, mix
 from clinlake.llm.frames import bound_batches, pick
 from clinlake.session import store
 
-CLASSES, DIMENSIONS, CONTEXT = 160, 16, 5
-#: One in so many words of a training document is a target of the neural model's training.
-LEARN_EVERY = 4
-NOISE = 48
+#: Rows of each half of the table of word vectors.
+ROWS, DIMENSIONS, CONTEXT = 1 << 15, 16, 5
+#: Words of one step of learning; each group of so many has noise words of its own.
+STEP, GROUP, NOISE = 4096, 64, 32
+#: Words that noise is drawn from, and table rows sent together.
+POOL, SENT_ROWS = 1 << 18, 1 << 10
 #: Words whose counts every task holds, and words counted together in a task.
 FREQUENT_WORDS, COUNTED_TOGETHER = 1 << 18, 1 << 22
 END = int(mix(np.array([77], np.uint64))[0])
-_LAST = 3
 
 
-def word_stream(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and classes of each text's words and its end sign, and where each text starts."""
+def word_stream(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's words and its end sign, and where each text starts."""
     starts, ends, firsts = runs_of(~SPACE[block.data], block.offsets)
-    ranges = RangeHash(byte_codes(block.data, fold_case=True))
     place = np.arange(len(starts)) + np.repeat(np.arange(block.n), np.diff(firsts))
     firsts = firsts + np.arange(len(firsts))
-    words, classes = np.full(firsts[-1], END, np.uint64), np.zeros(firsts[-1], np.int16)
-    words[place] = ranges(starts, ends)
-    classes[place] = 1 + ranges(np.maximum(starts, ends - _LAST), ends) % np.uint64(CLASSES - 1)
-    return words, classes, firsts
+    words = np.full(firsts[-1], END, np.uint64)
+    words[place] = RangeHash(byte_codes(block.data, fold_case=True))(starts, ends)
+    return words, firsts
 
 
-def contexts(classes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Classes of the words before each word, nearest first; ``CLASSES`` before a text's start."""
-    out = np.full((CONTEXT, len(classes)), CLASSES, np.int16)
-    place = np.arange(len(classes)) - np.repeat(firsts[:-1], np.diff(firsts))
-    for j in range(CONTEXT):
-        has = place > j
-        out[j, has] = classes[:-j - 1][has[j + 1:]]
-    return out
+class LogBilinear:
+    """Vectors of words as context and as prediction, biases, and weights of the context's positions.
 
+    ``table`` has a row for each of them: context vector, own vector and bias; the
+    last ``CONTEXT`` rows begin with the weights of the positions, nearest first.
+    """
 
-class LogBilinear:
-    """Context vectors, position weights, class vectors and class biases."""
-
-    SHAPES = ((CLASSES + 1, DIMENSIONS), (CONTEXT, DIMENSIONS), (CLASSES, DIMENSIONS), (CLASSES,))
-
-    def __init__(self, flat: np.ndarray | None = None) -> None:
-        if flat is None:
-            rng = np.random.default_rng(3)
-            self.parts = [rng.normal(0, 0.1, s).astype(np.float32) for s in self.SHAPES]
-            self.parts[1] += np.float32(1)
-            self.parts[3][:] = -np.log(CLASSES)
-        else:
-            cuts = np.cumsum([np.prod(s) for s in self.SHAPES])[:-1]
-            self.parts = [p.reshape(s).astype(np.float32) for p, s in zip(np.split(flat, cuts), self.SHAPES, strict=True)]
-        self.speed = [np.full(s, 1e-3, np.float32) for s in self.SHAPES]
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in self.parts])
-
-    def predict(self, context: np.ndarray) -> np.ndarray:
-        words, weights = self.parts[:2]
-        return sum((words * weights[j])[context[j]] for j in range(CONTEXT))
-
-    def log_probability(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each target class's probability, normalised over all classes."""
-        _, _, vectors, bias = self.parts
-        out = np.empty(len(target))
-        for a in range(0, len(target), 4096):
-            part = slice(a, a + 4096)
-            score = self.predict(context[:, part]) @ vectors.T
-            score += bias
-            own = score[np.arange(len(score)), target[part]]
-            np.exp(score, out=score)
-            out[part] = own - np.log(score.sum(1))
+    def __init__(self) -> None:
+        shape = 2 * ROWS + CONTEXT, 2 * DIMENSIONS + 1
+        self.table = np.zeros(shape, np.float32)
+        self.table[:-CONTEXT, :DIMENSIONS] = np.random.default_rng(3).normal(0, 0.2, (2 * ROWS, DIMENSIONS))
+        self.table[-CONTEXT:, :DIMENSIONS] = 0.5
+        self.speed = np.full(shape, 1, np.float32)
+        self.used = np.zeros(shape[0])
+
+    @staticmethod
+    def rows(words: np.ndarray) -> np.ndarray:
+        """The two rows of each word."""
+        low = np.uint64(ROWS - 1)
+        return np.stack((words & low, (words >> np.uint64(32) & low) + np.uint64(ROWS))).astype(np.int64)
+
+    def _guess(self, context: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Predictions for the last ``len(place)`` words of a stream with these context vectors.
+
+        A text's first word follows the end sign of the text before, and nothing beyond it counts.
+        """
+        n, out = len(place), np.zeros((len(place), DIMENSIONS), np.float32)
+        for j, weight in enumerate(self.table[-CONTEXT:, :DIMENSIONS]):
+            shifted = context[len(context) - n - 1 - j:len(context) - 1 - j] * weight
+            shifted[place < j] = 0
+            out += shifted
         return out
 
-    def learn(self, context: np.ndarray, target: np.ndarray, share: np.ndarray, rng, rate: float = 0.1) -> None:
-        """One noise-contrastive step; noise classes are drawn by their ``share`` for the whole batch."""
-        words, weights, vectors, bias = self.parts
-        noise = rng.choice(CLASSES, NOISE, p=share)
-        log_noise = np.log(NOISE * share + 1e-12).astype(np.float32)
-        guess = self.predict(context)
-        real = 1 / (1 + np.exp(-((guess * vectors[target]).sum(1) + bias[target] - log_noise[target])))
-        false = 1 / (1 + np.exp(-(guess @ vectors[noise].T + bias[noise] - log_noise[noise])))
-        up, n = 1 - real, np.float32(len(target))
-        one_hot = np.zeros((len(target), CLASSES), np.float32)
-        one_hot[np.arange(len(target)), target] = up
-        for k, column in zip(noise, false.T, strict=True):
-            one_hot[:, k] -= column
-        slopes = [np.zeros_like(p) for p in self.parts]
-        slopes[2], slopes[3] = one_hot.T @ guess / n, one_hot.sum(0) / n
-        back = one_hot @ vectors / n
+    def change(self, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """Natural logarithm of what the words before it do to each word's probability."""
+        stream, place = _with_lead(words, firsts)
+        out = np.empty(len(words), np.float32)
+        for a in range(0, len(words), 4 * STEP):
+            part = slice(a, a + 4 * STEP)
+            one, two = self.rows(stream[a:a + 4 * STEP + CONTEXT])
+            numbers = self.table[one] + self.table[two]
+            own = numbers[CONTEXT:]
+            guess = self._guess(numbers[:, :DIMENSIONS], place[part])
+            out[part] = np.einsum("ij,ij->i", guess, own[:, DIMENSIONS:-1]) + own[:, -1]
+        return out
+
+    def learn(self, words: np.ndarray, firsts: np.ndarray, pool: np.ndarray, rng: np.random.Generator) -> None:
+        """Learn from every word; ``pool`` holds words as often as they occur."""
+        stream, place = _with_lead(words, firsts)
+        for a in range(0, len(words), STEP):
+            here = place[a:a + STEP]
+            groups = -(-len(here) // GROUP)
+            self._step(stream[a:a + len(here) + CONTEXT], here, pool[rng.integers(0, len(pool), groups * NOISE)])
+
+    def _step(self, stream: np.ndarray, place: np.ndarray, noise: np.ndarray, rate: float = 0.1) -> None:
+        n, size = len(place), DIMENSIONS
+        kinds, own = np.unique(np.concatenate((stream, noise)), return_inverse=True)
+        rows = self.rows(kinds)
+        numbers = self.table[rows[0]] + self.table[rows[1]]
+        context, target, noise = numbers[own[:n + CONTEXT], :size], numbers[own[CONTEXT:n + CONTEXT], size:], numbers[own[n + CONTEXT:], size:]
+        guess = self._guess(context, place)
+        up = 1 / (1 + np.exp(np.einsum("ij,ij->i", guess, target[:, :-1]) + target[:, -1] - np.float32(np.log(NOISE))))
+        # Groups of words against their own noise words; the last group is filled up with words that do not count.
+        full = np.zeros((len(noise) // NOISE * GROUP, size + 1), np.float32)
+        full[:n, :-1], full[:n, -1] = guess, 1
+        full, noise = full.reshape(-1, GROUP, size + 1), noise.reshape(-1, NOISE, size + 1)
+        false = 1 / (1 + np.exp(np.float32(np.log(NOISE)) - full @ noise.transpose(0, 2, 1)))
+        slopes = np.zeros((len(own), 2 * size + 1), np.float32)
+        slopes[CONTEXT:n + CONTEXT, size:-1], slopes[CONTEXT:n + CONTEXT, -1] = guess * up[:, None], up
+        slopes[n + CONTEXT:, size:] = -(false.transpose(0, 2, 1) @ full).reshape(-1, size + 1)
+        back = target[:, :-1] * up[:, None] - (false @ noise).reshape(-1, size + 1)[:n, :-1]
+        weights = np.zeros((CONTEXT, 2 * size + 1), np.float32)
         for j in range(CONTEXT):
-            seen = np.zeros((len(target), CLASSES + 1), np.float32)
-            seen[np.arange(len(target)), context[j]] = 1
-            by_word = seen.T @ back
-            slopes[0] += by_word * weights[j]
-            slopes[1][j] = (by_word * words).sum(0)
-        for part, slope, speed in zip(self.parts, slopes, self.speed, strict=True):
-            speed += np.square(slope)
-            part += rate * slope / np.sqrt(speed)
+            back[place < j] = 0  # as for all positions further back
+            before = slice(CONTEXT - 1 - j, CONTEXT - 1 - j + n)
+            weights[j, :size] = np.einsum("ij,ij->j", back, context[before]) / n
+            slopes[before, :size] += back * self.table[j - CONTEXT, :size]
+        by_word, times = _sums(slopes, own, len(kinds)), np.bincount(own)
+        touched, row = np.unique(rows, return_inverse=True)
+        row = row.ravel()
+        slope = _sums(np.concatenate((by_word, by_word)), row, len(touched))
+        self.used[touched] += np.bincount(row, np.concatenate((times, times)))
+        self.used[-CONTEXT:] += n
+        touched, slope = np.append(touched, np.arange(-CONTEXT, 0) + len(self.table)), np.concatenate((slope, weights))
+        speed = self.speed[touched] + np.square(slope)
+        self.speed[touched] = speed
+        np.sqrt(speed, out=speed)
+        slope /= speed
+        slope *= np.float32(rate)
+        self.table[touched] += slope
+
+
+def _with_lead(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words after end signs, so that each has a context, and each word's place in its text."""
+    place = np.arange(len(words)) - np.repeat(firsts[:-1], np.diff(firsts))
+    return np.concatenate((np.full(CONTEXT, END, np.uint64), words)), place
 
 
-_GATHERED = "word long, kind int, n long, weights array<float>"
+def _sums(values: np.ndarray, key: np.ndarray, keys: int) -> np.ndarray:
+    """The sum of the rows of each key from 0 up to ``keys``."""
+    width = values.shape[1]
+    cells = (key[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, values.ravel(), keys * width).reshape(keys, width).astype(np.float32)
+
+
+_GATHERED = "word long, n long, part int, sums binary"
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts (with each word's class), and at the end the parameters learnt in this task."""
-    names = ["word", "kind", "n", "weights"]
+    """Word counts, and at the end what was learnt in this task: parameters times their use, and their use."""
+    names = ["word", "n", "part", "sums"]
     model, rng = LogBilinear(), np.random.default_rng(4)
-    seen, held, counted = np.ones(CLASSES), [], 0
-    waiting: list[tuple[np.ndarray, np.ndarray]] = []
-    learnt = 0
+    pool, seen, held, counted = np.zeros(0, np.uint64), 0, [], 0
 
     def counts() -> pa.RecordBatch:
-        words, first, n = np.unique(np.concatenate([w for w, _ in held]), return_index=True, return_counts=True)
-        kind = np.concatenate([c for _, c in held])[first]
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(kind.astype(np.int32)), pa.array(n),
-                                           pa.nulls(len(n), pa.list_(pa.float32()))], names=names)
+        words, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n), pa.nulls(len(n), pa.int32()),
+                                           pa.nulls(len(n), pa.binary())], names=names)
 
     for batch in batches:
         for block in blocks(batch.column("text")):
-            words, classes, firsts = word_stream(block)
-            held.append((words, classes))
+            words, firsts = word_stream(block)
+            held.append(words)
             counted += len(words)
-            seen += np.bincount(classes, minlength=CLASSES)
-            waiting.append((contexts(classes, firsts)[:, ::LEARN_EVERY], classes[::LEARN_EVERY]))
-            if sum(len(t) for _, t in waiting) >= 4096:
-                context, target = np.concatenate([c for c, _ in waiting], axis=1), np.concatenate([t for _, t in waiting])
-                order = rng.permutation(len(target))
-                for part in np.array_split(order, max(1, len(order) // 2048)):
-                    model.learn(context[:, part], target[part], seen / seen.sum(), rng)
-                learnt += len(target)
-                waiting = []
+            seen += len(words)
+            if len(pool) < POOL:
+                pool = np.concatenate((pool, words))
+            else:  # each word of the task so far is equally likely to be in the pool
+                chosen = words[rng.random(len(words)) < len(pool) / seen]
+                pool[rng.integers(0, len(pool), len(chosen))] = chosen
+            model.learn(words, firsts, pool, rng)
             if counted >= COUNTED_TOGETHER:
                 yield counts()
                 held, counted = [], 0
     if held:
         yield counts()
-    if waiting:
-        context, target = np.concatenate([c for c, _ in waiting], axis=1), np.concatenate([t for _, t in waiting])
-        model.learn(context, target, seen / seen.sum(), rng)
-        learnt += len(target)
-    if learnt:
-        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.array([learnt]),
-                                          pa.array([model.flat().tolist()], pa.list_(pa.float32()))], names=names)
+    if seen:
+        sums = np.column_stack((model.table * model.used[:, None], model.used)).astype(np.float32)
+        parts = [sums[a:a + SENT_ROWS].tobytes() for a in range(0, len(sums), SENT_ROWS)]
+        none = pa.nulls(len(parts), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], names=names)
+
+
+def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each part over all tasks."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, sums in zip(batch.column("part").to_pylist(), batch.column("sums"), strict=True):
+            total[part] = total.get(part, 0) + np.frombuffer(sums.as_buffer(), np.float32).astype(float)
+    yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())],
+                                     names=["part", "sums"])
+
+
+def _averaged(gathered: DataFrame) -> LogBilinear:
+    model = LogBilinear()
+    parts = (gathered.filter("part is not null").select("part", "sums").repartition("part")
+             .mapInArrow(_add, "part int, sums binary").toArrow())
+    for part, sums in zip(parts["part"].to_pylist(), parts["sums"].to_pylist(), strict=True):
+        sums = np.frombuffer(sums).reshape(-1, model.table.shape[1] + 1)
+        used = np.flatnonzero(sums[:, -1])
+        model.table[part * SENT_ROWS + used] = sums[used, :-1] / sums[used, -1:]
+    return model
 
 
-_SCORED = "row long, doc_id long, n_tokens long, n_known long, log_counts double, log_model double, word long, n long"
+_SCORED = "row long, doc_id long, n_tokens long, n_known long, log_counts double, log_change double, word long, n long"
 
 
 def _score(sent):
     names = [part.split()[0] for part in _SCORED.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, log_mass, frequent, count = sent.value
+        model, frequent, count = sent.value
         log_count = np.log10(count + 0.5)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for block in blocks(batch.column("text")):
-                words, classes, firsts = word_stream(block)
-                likely = model.log_probability(contexts(classes, firsts), classes) / np.log(10) - log_mass[classes]
+                words, firsts = word_stream(block)
+                change = model.change(words, firsts) / np.log(10)
                 at = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
                 known = frequent[at] == words if len(frequent) else np.zeros(len(words), bool)
                 sums = lambda x: np.add.reduceat(x, firsts[:-1])
@@ -190,7 +239,7 @@ def _score(sent):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own), ids, pa.array(np.diff(firsts)), pa.array(sums(known.astype(np.int64))),
                      pa.array(sums(np.where(known, log_count[at], 0) if len(frequent) else np.zeros(len(words)))),
-                     pa.array(sums(likely)), none, none], names=names)
+                     pa.array(sums(change)), none, none], names=names)
                 rare = np.flatnonzero(~known)
                 if len(rare):
                     owner = np.repeat(own, np.diff(firsts))[rare]
@@ -214,14 +263,9 @@ def text_likelihood(docs: DataFrame, learn_from: Column) -> DataFrame:
     rows = pick(docs, "doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
     gathered, _ = store(rows.filter(learn_from).select("text").mapInArrow(_gather, _GATHERED), "word-counts")
     counts, _ = store(gathered.filter("word is not null").groupBy("word")
-                      .agg(F.sum("n").alias("n"), F.min("kind").alias("kind")), "words")
-    mass = counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
-    total, distinct = int(mass["n"].sum()), int(mass["words"].sum())
-    in_class = np.full(CLASSES, 0.5)
-    in_class[mass["kind"]] += mass["n"] + 0.5 * mass["words"]
-    weights = (gathered.filter("weights is not null").select("n", F.posexplode("weights"))
-               .groupBy("pos").agg((F.sum(F.col("n") * F.col("col")) / F.sum("n")).alias("w")).orderBy("pos").toPandas()["w"])
-    model = LogBilinear(weights.to_numpy() if len(weights) else None)
+                      .agg(F.sum("n").alias("n")), "words")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    model = _averaged(gathered)
 
     level, least, held = F.floor(F.log2("n") * 8), 1 << 62, 0
     for step, n in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).toLocalIterator():
@@ -232,16 +276,16 @@ def text_likelihood(docs: DataFrame, learn_from: Column) -> DataFrame:
     frequent = counts.filter(level >= least).select("word", "n").toArrow()
     words = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    sent = spark.sparkContext.broadcast((model, np.log10(in_class), words[order], frequent["n"].to_numpy()[order]))
+    sent = spark.sparkContext.broadcast((model, words[order], frequent["n"].to_numpy()[order]))
     scored, _ = store(rows.mapInArrow(_score(sent), _SCORED), "word-scores")
 
     rare = (scored.filter("word is not null").select("row", "word")
             .join(counts.filter(level < least).select("word", F.col("n").alias("count")), "word", "left")
             .groupBy("row").agg(F.count("count").alias("rare_known"),
                                 F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("rare_log")))
-    log_counts = F.col("log_counts") + F.coalesce("rare_log", F.lit(0.0))
+    base = (F.col("log_counts") + F.coalesce("rare_log", F.lit(0.0))
+            - F.col("n_tokens") * float(np.log10(total + 0.5 * (distinct + 1))))
     return (scored.filter("word is null").join(rare, "row", "left")
             .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
-                    (log_counts - F.col("n_tokens") * float(np.log10(total + 0.5 * (distinct + 1)))).alias("base_score"),
-                    (log_counts + F.col("log_model")).alias("score")))
+                    base.alias("base_score"), (base + F.col("log_change")).alias("score")))
