@@ -6,7 +6,7 @@ placeholders.  Windows of template words are hashed; document windows are looked
 up among those of the benchmark.  Where they meet, the slots are compared: each
 value of the item must always stand for the same value in the document, so a
 question with other figures is caught, while text that merely has numbers in the
-same places is not.  A document leaks an item when consistent windows cover at
+same places is not.  Different values may become equal.  A document leaks an item when consistent windows cover at
 least half of the item.
 
 The benchmark is sent to the tasks in blocks of bounded size, and each block is
@@ -113,12 +113,12 @@ class Benchmark:
             self.by_width[width] = hashes[order], items[order], places[order]
 
     def _consistent(self, item: int, shift: int, places: np.ndarray, width: int, values: np.ndarray) -> tuple[bool, bool]:
-        """Whether slot values correspond one to one, and whether any of them differs."""
+        """Whether each value of the item always stands for the same one, and whether any of them differs."""
         covered = np.unique(places[:, None] + np.arange(width))
         covered = covered[_is_slot(self.codes[item][covered])]
         ours, theirs = self.values[item][covered], values[covered + shift]
         pairs = len(np.unique(np.stack((ours, theirs)), axis=1).T)
-        return pairs == len(np.unique(ours)) == len(np.unique(theirs)), bool((ours != theirs).any())
+        return pairs == len(np.unique(ours)), bool((ours != theirs).any())
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, object, float, bool, int, int]]:
         """Row, item id, share of the item, whether slots were changed, and first and last byte."""
