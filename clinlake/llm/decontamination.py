@@ -2,7 +2,8 @@
 
 Benchmark items and documents are turned into templates: numbers, names
 (capitalised words inside a sentence) and units after a number become typed
-placeholders.  Windows of template words are hashed; document windows are looked
+placeholders.  A capitalised word that opens a sentence may be a name or not, so
+there is a second template in which it is one; a window counts if it is found by either.  Windows of template words are hashed; document windows are looked
 up among those of the benchmark.  Where they meet, the slots are compared: each
 value of the item must always stand for the same value in the document, so a
 question with other figures is caught, while text that merely has numbers in the
@@ -54,10 +55,10 @@ def _hash_all(words: list[str]) -> np.ndarray:
 
 @dataclass
 class Template:
-    """Words of a block of texts: their hashes, template codes, byte ranges, and each text's first word."""
+    """Words of a block of texts: their hashes, codes by kind of template, byte ranges, and each text's first word."""
 
     value: np.ndarray
-    code: np.ndarray
+    codes: tuple[np.ndarray, ...]
     starts: np.ndarray
     ends: np.ndarray
     firsts: np.ndarray
@@ -68,7 +69,7 @@ def template(block: Block, units: np.ndarray) -> Template:
     starts, ends, firsts = runs_of(_LETTER[data], block.offsets)
     value = RangeHash(byte_codes(data, fold_case=True))(starts, ends)
     if not len(value):
-        return Template(value, value, starts, ends, firsts)
+        return Template(value, (value, value), starts, ends, firsts)
     stops = np.concatenate(([0], np.cumsum(_STOP[data])))
     opens = np.ones(len(value), bool)
     opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
@@ -76,11 +77,12 @@ def template(block: Block, units: np.ndarray) -> Template:
     first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
     number = (first >= 48) & (first < 58)
     small = (second >= 97) & (ends - starts > 1)
-    name = ((first >= 65) & (first < 91) & small | (first == 0xC3) & (second >= 0x80) & (second < 0x9F)) & ~opens
+    capital = (first >= 65) & (first < 91) & small | (first == 0xC3) & (second >= 0x80) & (second < 0x9F)
     unit = np.zeros(len(value), bool)
     after = np.flatnonzero(number[:-1]) + 1
     unit[after] = np.isin(value[after], units)
-    return Template(value, np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], value), starts, ends, firsts)
+    codes = tuple(np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], value) for name in (capital & ~opens, capital))
+    return Template(value, codes, starts, ends, firsts)
 
 
 def _is_slot(code: np.ndarray) -> np.ndarray:
@@ -96,26 +98,29 @@ class Benchmark:
         for block in blocks(texts):
             t = template(block, self.units)
             self.values += np.split(t.value, t.firsts[1:-1])
-            self.codes += np.split(t.code, t.firsts[1:-1])
+            self.codes += zip(*(np.split(c, t.firsts[1:-1]) for c in t.codes), strict=True)
         self.windows = np.zeros(len(ids), np.int64)
-        for item, code in enumerate(self.codes):
-            width = min(WINDOW, len(code))
+        for item, codes in enumerate(self.codes):
+            width = min(WINDOW, len(codes[0]))
             if width < LEAST_WORDS:
                 continue
-            slots = np.concatenate(([0], np.cumsum(_is_slot(code))))
-            at = np.flatnonzero(slots[width:] - slots[:-width] <= PLACEHOLDERS * width // WINDOW)
-            self.windows[item] = len(at)
-            found.setdefault(width, []).append((RangeHash(code).windows(width)[at], np.full(len(at), item), at))
-        self.by_width = {}
-        for width, parts in found.items():
+            for kind, code in enumerate(codes):
+                slots = np.concatenate(([0], np.cumsum(_is_slot(code))))
+                at = np.flatnonzero(slots[width:] - slots[:-width] <= PLACEHOLDERS * width // WINDOW)
+                # The first template has the fewest placeholders, so its windows include those of the other.
+                self.windows[item] = max(self.windows[item], len(at))
+                found.setdefault((kind, width), []).append((RangeHash(code).windows(width)[at], np.full(len(at), item), at))
+        self.lookup = {}
+        for key, parts in found.items():
             hashes, items, places = map(np.concatenate, zip(*parts, strict=True))
             order = np.argsort(hashes, kind="stable")
-            self.by_width[width] = hashes[order], items[order], places[order]
+            if len(order):
+                self.lookup[key] = hashes[order], items[order], places[order]
 
-    def _consistent(self, item: int, shift: int, places: np.ndarray, width: int, values: np.ndarray) -> tuple[bool, bool]:
+    def _consistent(self, kind: int, item: int, shift: int, places: np.ndarray, width: int, values: np.ndarray) -> tuple[bool, bool]:
         """Whether each value of the item always stands for the same one, and whether any of them differs."""
         covered = np.unique(places[:, None] + np.arange(width))
-        covered = covered[_is_slot(self.codes[item][covered])]
+        covered = covered[_is_slot(self.codes[item][kind][covered])]
         ours, theirs = self.values[item][covered], values[covered + shift]
         pairs = len(np.unique(np.stack((ours, theirs)), axis=1).T)
         return pairs == len(np.unique(ours)), bool((ours != theirs).any())
@@ -124,10 +129,10 @@ class Benchmark:
         """Row, item id, share of the item, whether slots were changed, and first and last byte."""
         for block in blocks(texts):
             t = template(block, self.units)
-            ranges = RangeHash(t.code)
+            ranges = [RangeHash(code) for code in t.codes]
             hits: dict[tuple[int, int], dict] = {}
-            for width, (hashes, items, places) in self.by_width.items():
-                windows = ranges.windows(width)
+            for (kind, width), (hashes, items, places) in self.lookup.items():
+                windows = ranges[kind].windows(width)
                 low = np.minimum(np.searchsorted(hashes, windows), len(hashes) - 1)
                 at = np.flatnonzero(hashes[low] == windows)
                 row = np.searchsorted(t.firsts, at, "right") - 1
@@ -143,7 +148,7 @@ class Benchmark:
                 for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(row)], strict=True):
                     if a == b:
                         continue
-                    fits, changed = self._consistent(item[a], shift[a], place[a:b], width, t.value)
+                    fits, changed = self._consistent(kind, item[a], shift[a], place[a:b], width, t.value)
                     if fits:
                         hit = hits.setdefault((int(row[a]), int(item[a])), {"places": set(), "changed": False, "from": 1 << 62, "to": 0})
                         hit["places"].update(place[a:b].tolist())

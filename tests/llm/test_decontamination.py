@@ -14,3 +14,8 @@ def found(item: str, *texts: str) -> list[tuple[int, bool]]:
 def test_different_values_may_become_equal():
     item = "A train leaves the old station with 40 carriages and after 15 minutes drops 40 of them near the river bend"
     assert found(item, item.replace("40", "9").replace("15", "9")) == [(0, True)]
+
+
+def test_changed_names_that_open_sentences():
+    item = "Tom has 5 apples. Tom gives 2 apples to Ann. Tom then buys 4 more apples. How many apples does Tom have?"
+    assert found(item, item.replace("Tom", "Mary"), item) == [(0, True), (1, False)]
