@@ -8,12 +8,13 @@ up among those of the benchmark.  Where they meet, the slots are compared: each
 value of the item must always stand for the same value in the document, so a
 question with other figures is caught, while text that merely has numbers in the
 same places is not.  Different values may become equal.  A document leaks an item when consistent windows cover at
-least half of the item.
+least half of the item, or when it repeats a long run of the item's exact words, or
+all of them.
 
 The benchmark is sent to the tasks in blocks of bounded size, and each block is
 held against every document, so no document text is shuffled.  Items of fewer than
-``LEAST_WORDS`` words cannot be told from ordinary phrases and never match; null
-texts are empty.
+``LEAST_WORDS`` words match by their exact words only, and those of one or two words,
+which any text may use, only as a sentence or line of their own.  Null texts are empty.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ from clinlake.llm.frames import bound_batches, pick
 WINDOW, LEAST_WORDS = 8, 5
 #: Words of a window that may be placeholders, and share of an item that has to be found.
 PLACEHOLDERS, COVERAGE = 4, 0.5
+#: Consecutive exact words of an item that are a leak whatever their share of it.
+VERBATIM = 13
+#: Items of fewer words have to stand by themselves.
+PHRASE = 3
 #: Bytes of benchmark text held by a task at a time.
 BLOCK_BYTES = 8 << 20
 UNITS = """mm cm m km in ft yd mi mg g kg t lb lbs oz ml l gal s sec min h hr hrs ms hz khz mhz w kw v a j kj pa
@@ -44,6 +49,8 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _STOP = np.zeros(256, bool)
 _STOP[[10, *b".!?:\""]] = True
+#: Place of the exact words among the codes.
+EXACT = 2
 _NUMBER, _NAME, _UNIT = (mix(np.array([i], np.uint64))[0] for i in (11, 12, 13))
 
 
@@ -55,10 +62,12 @@ def _hash_all(words: list[str]) -> np.ndarray:
 
 @dataclass
 class Template:
-    """Words of a block of texts: their hashes, codes by kind of template, byte ranges, and each text's first word."""
+    """Words of a block of texts: their hashes, codes by kind of template (the last are the exact words),
+    which of them open a sentence, byte ranges, and each text's first word."""
 
     value: np.ndarray
     codes: tuple[np.ndarray, ...]
+    opens: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     firsts: np.ndarray
@@ -69,7 +78,7 @@ def template(block: Block, units: np.ndarray) -> Template:
     starts, ends, firsts = runs_of(_LETTER[data], block.offsets)
     value = RangeHash(byte_codes(data, fold_case=True))(starts, ends)
     if not len(value):
-        return Template(value, (value, value), starts, ends, firsts)
+        return Template(value, (value, value, value), np.zeros(0, bool), starts, ends, firsts)
     stops = np.concatenate(([0], np.cumsum(_STOP[data])))
     opens = np.ones(len(value), bool)
     opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
@@ -82,7 +91,7 @@ def template(block: Block, units: np.ndarray) -> Template:
     after = np.flatnonzero(number[:-1]) + 1
     unit[after] = np.isin(value[after], units)
     codes = tuple(np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], value) for name in (capital & ~opens, capital))
-    return Template(value, codes, starts, ends, firsts)
+    return Template(value, (*codes, value), opens, starts, ends, firsts)
 
 
 def _is_slot(code: np.ndarray) -> np.ndarray:
@@ -102,9 +111,13 @@ class Benchmark:
         self.windows = np.zeros(len(ids), np.int64)
         for item, codes in enumerate(self.codes):
             width = min(WINDOW, len(codes[0]))
+            if not width:
+                continue
+            at = np.arange(len(codes[EXACT]) - width + 1)
+            found.setdefault((EXACT, width), []).append((RangeHash(codes[EXACT]).windows(width), np.full(len(at), item), at))
             if width < LEAST_WORDS:
                 continue
-            for kind, code in enumerate(codes):
+            for kind, code in enumerate(codes[:EXACT]):
                 slots = np.concatenate(([0], np.cumsum(_is_slot(code))))
                 at = np.flatnonzero(slots[width:] - slots[:-width] <= PLACEHOLDERS * width // WINDOW)
                 # The first template has the fewest placeholders, so its windows include those of the other.
@@ -125,6 +138,12 @@ class Benchmark:
         pairs = len(np.unique(np.stack((ours, theirs)), axis=1).T)
         return pairs == len(np.unique(ours)), bool((ours != theirs).any())
 
+    def _verbatim(self, item: int, places: np.ndarray, width: int) -> float:
+        """Share of the item's windows in its longest exact run, or 0 if that is neither long nor the whole item."""
+        run = max(len(r) for r in np.split(places, np.flatnonzero(np.diff(places) != 1) + 1))
+        windows = len(self.values[item]) - width + 1
+        return run / windows if run == windows or run + width - 1 >= VERBATIM else 0.0
+
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, object, float, bool, int, int]]:
         """Row, item id, share of the item, whether slots were changed, and first and last byte."""
         for block in blocks(texts):
@@ -137,6 +156,9 @@ class Benchmark:
                 at = np.flatnonzero(hashes[low] == windows)
                 row = np.searchsorted(t.firsts, at, "right") - 1
                 inside = at + width <= t.firsts[row + 1]
+                if width < PHRASE:
+                    alone = np.append(t.opens, True)
+                    inside &= alone[at] & alone[np.minimum(at + width, len(t.opens))]
                 at, row, low = at[inside], row[inside], low[at[inside]]
                 many = np.searchsorted(hashes, windows[at], "right") - low
                 entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
@@ -148,16 +170,25 @@ class Benchmark:
                 for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(row)], strict=True):
                     if a == b:
                         continue
-                    fits, changed = self._consistent(kind, item[a], shift[a], place[a:b], width, t.value)
+                    if kind == EXACT:
+                        share = self._verbatim(item[a], place[a:b], width)
+                        fits, changed = share > 0, False
+                    else:
+                        share = 0.0
+                        fits, changed = self._consistent(kind, item[a], shift[a], place[a:b], width, t.value)
                     if fits:
-                        hit = hits.setdefault((int(row[a]), int(item[a])), {"places": set(), "changed": False, "from": 1 << 62, "to": 0})
-                        hit["places"].update(place[a:b].tolist())
+                        hit = hits.setdefault((int(row[a]), int(item[a])),
+                                              {"places": set(), "verbatim": 0.0, "changed": False, "from": 1 << 62, "to": 0})
+                        hit["verbatim"] = max(hit["verbatim"], share)
+                        if kind != EXACT:
+                            hit["places"].update(place[a:b].tolist())
                         hit["changed"] |= changed
                         hit["from"] = min(hit["from"], int(t.starts[shift[a] + place[a]]))
                         hit["to"] = max(hit["to"], int(t.ends[shift[a] + place[b - 1] + width - 1]))
             for (row, item), hit in hits.items():
-                share = len(hit["places"]) / self.windows[item]
-                if share >= COVERAGE:
+                share = len(hit["places"]) / max(self.windows[item], 1)
+                if share >= COVERAGE or hit["verbatim"]:
+                    share = max(share, hit["verbatim"])
                     base = int(block.offsets[row])
                     yield block.first + row, self.ids[item], share, hit["changed"], hit["from"] - base, hit["to"] - base
 

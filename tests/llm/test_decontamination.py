@@ -19,3 +19,12 @@ def test_different_values_may_become_equal():
 def test_changed_names_that_open_sentences():
     item = "Tom has 5 apples. Tom gives 2 apples to Ann. Tom then buys 4 more apples. How many apples does Tom have?"
     assert found(item, item.replace("Tom", "Mary"), item) == [(0, True), (1, False)]
+
+
+def test_long_excerpts_and_items_without_template_windows():
+    item = " ".join(f"{a}{b}" for a in ("stone", "river", "cloud", "grass", "flame", "night") for b in "abcdefghij")
+    assert found(item, "so " + " ".join(item.split()[10:42]) + " end", " ".join(item.split()[:10])) == [(0, False)]
+    sums = "What is 12 + 7 + 30 + 4 + 55 + 8?"
+    assert found(sums, f"Now: {sums}", sums.replace("30", "31")) == [(0, False)]
+    assert found("Who painted Guernica?", "They asked who painted Guernica.", "Who painted it?") == [(0, False)]
+    assert found("Name it", "Please name it today", "First. Name it. Then go") == [(1, False)]
