@@ -57,7 +57,7 @@ def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
         ranges = RangeHash(hashes)
         shingles = ranges.windows(words)
         for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True):
-            if b - a > words:
+            if b - a >= words:
                 found = np.sort(shingles[a:b - words + 1])
                 yield found[np.concatenate(([True], found[1:] != found[:-1]))]
             elif b > a:
