@@ -17,6 +17,9 @@ that can repeat are sorted:
    their suffixes sorted deep-shallow: by eight-byte words down to a shallow depth,
    and from there like a blind trie, which looks only at words where the members
    of a group differ.  Of each set of equal strings the earliest stays.
+4. An anchor with more rows than are sorted together, such as a line that very many
+   documents share, is split: each 100-byte string around it is a row of its own,
+   dealt by its hash, so equal strings meet but no task holds the whole anchor.
 
 Null texts are empty.  ``doc_id`` should name one text: rows that repeat an id and
 text get equal results and do not remove each other.  A null id counts as lowest.
@@ -131,18 +134,45 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         last = anchor[-1], around[-1], ids[-1], place[-1]
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            text = batch.column("text")[i].as_buffer()
-            wanted = batch.column("wanted")[i].values
-            place = wanted.field("place")
-            at, before, after = (x.tolist() for x in _unpack(place.to_numpy()))
-            data = text.to_pybytes()
-            yield pa.RecordBatch.from_arrays(
-                [wanted.field("anchor"), pa.repeat(batch.column("doc_id")[i], len(place)), place,
-                 pa.array([data[a - b:a + c] for a, b, c in zip(at, before, after, strict=True)], pa.binary())],
-                names=["anchor", "doc_id", "place", "bytes"])
+def _surroundings(crowded):
+    """The bytes around each anchor that is not among the ``crowded``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                wanted = batch.column("wanted")[i].values
+                anchor, place = wanted.field("anchor"), wanted.field("place")
+                if len(crowded.value):
+                    other = pa.array(~np.isin(anchor.to_numpy(), crowded.value))
+                    anchor, place = anchor.filter(other), place.filter(other)
+                at, before, after = (x.tolist() for x in _unpack(place.to_numpy()))
+                data = batch.column("text")[i].as_buffer().to_pybytes()
+                yield pa.RecordBatch.from_arrays(
+                    [anchor, pa.repeat(batch.column("doc_id")[i], len(place)), place,
+                     pa.array([data[a - b:a + c] for a, b, c in zip(at, before, after, strict=True)], pa.binary())],
+                    names=["anchor", "doc_id", "place", "bytes"])
+    return run
+
+
+def _strings_around(crowded):
+    """Each 100-byte string around the ``crowded`` anchors, as a run of its own known by its hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                wanted = batch.column("wanted")[i].values
+                place = wanted.field("place").to_numpy()[np.isin(wanted.field("anchor").to_numpy(), crowded.value)]
+                if not len(place):
+                    continue
+                at, before, after = _unpack(place)
+                many = before + after - LENGTH + 1
+                own = np.repeat(np.arange(len(many)), many)
+                left = before[own] - (np.arange(len(own)) - np.repeat(np.cumsum(many) - many, many))
+                data = np.frombuffer(batch.column("text")[i].as_buffer(), np.uint8)
+                string = pa.array(RangeHash(byte_codes(data)).windows(LENGTH)[at[own] - left].view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [string, string, pa.repeat(batch.column("doc_id")[i], len(own)),
+                     pa.array((at[own] << 2 * _BITS) + (left << _BITS) + LENGTH - left)],
+                    names=["anchor", "around", "doc_id", "place"])
+    return run
 
 
 def equal_suffixes(words: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -256,17 +286,30 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` (the remaining bytes) for each row of ``docs``."""
     bound_batches(docs.sparkSession)
     docs = pick(docs, "doc_id", "text").withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)))
-    anchors = docs.mapInArrow(_anchors, "anchor long, around long, doc_id long, place long")
-    runs, _ = store(anchors.repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id", "place")
-                    .mapInArrow(_compare_runs, "doc_id long, anchor long, place long"), "repeated-runs")
-    wanted = (runs.filter("anchor is not null").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("anchor", "place")).alias("wanted")))
-    wanted, _ = store(wanted, "anchors-to-compare")
-    mixed = (keep_ids(docs, wanted.select("doc_id"), "doc_id").filter("text is not null")
-             .join(wanted, "doc_id").select("doc_id", "text", "wanted")
-             .mapInArrow(_surroundings, "anchor long, doc_id long, place long, bytes binary"))
+    run = "anchor long, around long, doc_id long, place long"
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return (rows.repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id", "place")
+                .mapInArrow(_compare_runs, "doc_id long, anchor long, place long"))
+
+    runs, _ = store(compared(docs.mapInArrow(_anchors, run)), "repeated-runs")
+    differing = runs.filter("anchor is not null")
+    crowded = (differing.groupBy("anchor").count().filter(F.col("count") > SORTED_TOGETHER // (LENGTH - ANCHOR))
+               .select("anchor").toArrow()["anchor"].to_numpy())
+    wanted, _ = store(differing.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("wanted")),
+                      "anchors-to-compare")
+
+    def with_text(wanted: DataFrame) -> DataFrame:
+        return (keep_ids(docs, wanted.select("doc_id"), "doc_id").filter("text is not null")
+                .join(wanted, "doc_id").select("doc_id", "text", "wanted"))
+
+    sent = docs.sparkSession.sparkContext.broadcast(crowded)
+    mixed = with_text(wanted).mapInArrow(_surroundings(sent), "anchor long, doc_id long, place long, bytes binary")
     partly = (mixed.repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_repeated_suffixes, "doc_id long, place long"))
+    if len(crowded):
+        split = compared(with_text(wanted).mapInArrow(_strings_around(sent), run))
+        partly = partly.unionByName(split.filter("anchor is null").select("doc_id", "place"))
     spans = (runs.filter("anchor is null").select("doc_id", "place").unionByName(partly)
              .groupBy("doc_id").agg(F.collect_list("place").alias("spans")))
     return (docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
