@@ -44,8 +44,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 
 
 def tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token ids of each document, packed as little-endian unsigned 32-bit integers."""
-    return bpe.encode(docs).withColumn("n_tokens", F.expr("octet_length(input_ids) div 4"))
+    """Token ids of each document, packed as little-endian unsigned 32-bit integers, and the text they decode to."""
+    return bpe.encode(docs, with_decoded=True).withColumn("n_tokens", F.expr("octet_length(input_ids) div 4"))
 
 
 STAGES = [
@@ -53,12 +53,12 @@ STAGES = [
     ("exact dedup", distinct_texts),
     ("n-gram Jaccard join", distinct_documents),
     ("benchmark decontamination", without_benchmarks),
-    ("BPE encoding", tokens),
+    ("BPE encoding and decoding", tokens),
 ]
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """Token ids of the documents that pass every stage."""
+    """Token ids and decoded text of the documents that pass every stage."""
     docs = spark.read.parquet(f"{base}/documents.parquet")
     for name, stage in STAGES[:-1]:
         docs, _ = store(stage(spark, docs, base), name.replace(" ", "-"))
