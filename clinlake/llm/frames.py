@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.session import store
+
 #: Rows and bytes of one Arrow batch: what a Python worker holds of its input at a time.
 BATCH_ROWS, BATCH_BYTES = 4096, 16 << 20
 #: Up to so many 64-bit ids are sent to every executor; more are joined by a shuffle.
@@ -69,3 +71,16 @@ def drop_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     gone = F.broadcast(gone) if gone.count() <= BROADCAST_IDS else gone
     by_place = docs.toDF(*[f"_{i}" for i in range(len(names))])
     return by_place.join(gone, F.col(f"_{own}").eqNullSafe(F.col("gone")), "left_anti").toDF(*names)
+
+
+def in_order(df: DataFrame, *order: str) -> DataFrame:
+    """Rows of ``df`` stored in the order of some columns, with a number ``row`` that grows along it.
+
+    Ranges of rows go to different tasks, equal ones too.  The numbers have gaps: the first 31 bits
+    tell the range, the others the place in it.
+    """
+    rows, _ = store(df.withColumn("row", F.monotonically_increasing_id()), "rows")
+    order = [*order, "row"]
+    found, _ = store(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                     .withColumn("row", F.monotonically_increasing_id()), "rows-in-order")
+    return found
