@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import bpe, decontamination, exact_dedup, language_model, ngram_join, quality, sharding
+from clinlake.llm import bpe, decontamination, exact_dedup, language_model, license_scan, ngram_join, quality, sharding
 from clinlake.llm import suffix_dedup, toxicity, url_templates
 from clinlake.llm.frames import labelled_texts
 
@@ -92,3 +92,8 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Documents without the passages of 100 bytes or more that occur earlier in the corpus."""
     return suffix_dedup.remove_repeats(_table(spark, base, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Licences that each document names or quotes the notice of."""
+    return license_scan.scan(_table(spark, base, "documents"))
