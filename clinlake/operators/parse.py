@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.operators.schema import CORRUPT_FIELD, XML_OPTIONS, cda_schema
+from clinlake.operators.tree import elements
 from clinlake.session import apply_required_conf
 
 CDA_ROOT = "ClinicalDocument"
@@ -22,6 +23,7 @@ CDA_NAMESPACE = "urn:hl7-org:v3"
 VERSION_KEY = ["file_path", "file_modification_time", "value"]
 FILE_COLUMNS = ["file_path", "file_name", "file_size", "file_block_start",
                 "file_block_length", "file_modification_time"]
+SILVER_COLS = [*FILE_COLUMNS, "malformed", CORRUPT_FIELD, "bz_load_datetime", "load_datetime"]
 
 # Byte-order mark, white space, XML declaration, comments and DOCTYPE that may
 # precede the root element, then the root start tag: prefix, local name, attributes.
@@ -55,14 +57,15 @@ def root_namespace(value: Column) -> Column:
     return F.nullif(ns, F.lit(""))
 
 
-def parse_documents(versions: DataFrame, keep_value: bool = False) -> DataFrame:
-    """Parse each version's ``value`` once.
+def parse_documents(versions: DataFrame, keep_value: bool = False, whole: bool = False) -> DataFrame:
+    """Parse each version's ``value`` once into the fields that the fact tables need.
 
     Adds ``content_hash`` (SHA-256 of the text, identifying versions that
     share path and time), ``doc`` (typed tree, NULL for malformed text), ``malformed``,
     ``_corrupt_record`` (raw text of malformed rows only), ``root_element`` and
     ``is_clinical`` (well-formed with root ``ClinicalDocument`` in the HL7 v3
-    namespace).  ``value`` is dropped unless ``keep_value``.
+    namespace).  ``value`` is dropped unless ``keep_value``.  With ``whole``, ``elements`` holds
+    the whole tree of well-formed documents (:mod:`clinlake.operators.tree`).
     """
     apply_required_conf(versions.sparkSession)
     parsed = F.from_xml(F.col("value"), cda_schema(), XML_OPTIONS)
@@ -78,11 +81,24 @@ def parse_documents(versions: DataFrame, keep_value: bool = False) -> DataFrame:
                        & F.coalesce(F.col("root_namespace") == CDA_NAMESPACE, F.lit(False)))
            .withColumn("doc", F.when(~F.col("malformed"), F.col("_parsed").dropFields(CORRUPT_FIELD)))
            .drop("_parsed"))
+    if whole:
+        out = out.withColumn("elements", elements(F.when(~F.col("malformed"), F.col("value"))))
     if not keep_value:
         out = out.drop("value")
     return out
 
 
+def to_silver(bronze: DataFrame) -> DataFrame:
+    """Parse bronze rows: flag malformed text, keep raw text only for it, stamp the load time.
+
+    Well-formed documents keep their whole tree in ``elements``, and the fields of the fact
+    tables in ``doc``; both are NULL or empty for malformed ones.
+    """
+    parsed = parse_documents(bronze.withColumnRenamed("load_datetime", "bz_load_datetime"), whole=True)
+    return parsed.withColumn("load_datetime", F.current_timestamp()).select(
+        *SILVER_COLS, "content_hash", "root_element", "root_namespace", "is_clinical", "doc", "elements")
+
+
 def is_malformed(value: Column) -> Column:
     """True when the text is not well-formed XML (no complete root element)."""
     probe = F.from_xml(value, f"{CORRUPT_FIELD} STRING",

@@ -58,7 +58,7 @@ def _time_point() -> ArrayType:
 
 
 def _effective_time() -> ArrayType:
-    return el("_value", "_nullFlavor", low=_time_point(), high=_time_point())
+    return el("_value", "_nullFlavor", low=_time_point(), high=_time_point(), period=el("_value", "_unit"))
 
 
 def _value() -> ArrayType:

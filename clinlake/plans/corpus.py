@@ -1,17 +1,15 @@
-"""The parsed corpus: every listed file version, each parsed where it is read.
-
-Every fact, header and quality job reads the same parsed rows.  Parsing is a
-map-only step; repeated listings of one version are *not* removed here,
-because that would shuffle every document tree.  Each job instead removes
-repeats from its own narrow output, keyed by :data:`VERSION_ID` (path,
-modification time and content hash) - facts, headers and counts are a small
-fraction of the documents' size.  Within one
-Spark application the parsed frame (and each shared fact frame derived from
-it) is written once as Parquet into the shared checkpoint folder and read back
-by every later job.  That cuts the lineage (a lost executor never forces a
-re-parse) and, being columnar, lets each job read only the nested fields it
-needs.  Stale entries are detected through the listing file's size and
-modification time.
+"""The parsed corpus: the silver table of a listing, which every job on documents reads.
+
+The listing's distinct versions are written to bronze, and silver is parsed from bronze;
+parsing is a map-only step.  Within one Spark application both layers, and each shared
+fact frame derived from them, are written once as Parquet into the shared checkpoint
+folder and read back by every later job.  That cuts the lineage (a lost executor never
+forces a re-parse) and, being columnar, lets each job read only the nested fields it
+needs.  Stale entries are detected through the listing file's size and modification time.
+
+Frames may also be parsed straight from a listing with repeated rows
+(:func:`parse_listing`); jobs remove repeats from their own narrow output, keyed by
+:data:`VERSION_ID` (path, modification time and content hash).
 """
 
 from __future__ import annotations
@@ -21,8 +19,9 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators.parse import parse_documents
-from clinlake.session import scratch_dir
+from clinlake.operators.parse import parse_documents, to_silver
+from clinlake.session import apply_required_conf, scratch_dir
+from clinlake.sources.bronze import listed_versions, stamped
 from clinlake.sources.landing import read_listing, table_path
 
 _CACHE: dict[tuple, DataFrame] = {}
@@ -60,26 +59,24 @@ def distinct_versions_of(df: DataFrame, *extra: str) -> DataFrame:
     return df.dropDuplicates([*VERSION_ID, *extra])
 
 
-def parsed_versions(spark: SparkSession, base: str, reuse: bool = True) -> DataFrame:
-    """Every listed row of ``base``, parsed once (repeated listings included).
+def parsed_versions(spark: SparkSession, base: str) -> DataFrame:
+    """The silver table of the listing in ``base``: one row per distinct version.
 
-    Columns: lineage, ``malformed``, ``_corrupt_record``, ``root_element``,
-    ``root_namespace``, ``is_clinical`` and the typed tree ``doc``.
+    Columns: lineage, ``malformed``, ``_corrupt_record``, ``root_element``, ``root_namespace``,
+    ``is_clinical``, the fields of the fact tables in ``doc`` and the whole tree in ``elements``.
     """
     path = listing_path(base)
     key = (spark.sparkContext.applicationId, path, _stamp(spark, path))
-    if reuse:
-        with _LOCK:
-            hit = _CACHE.get(key)
-        if hit is not None:
-            return hit
-    parsed = parse_listing(read_listing(spark, path))
-    if not reuse:
-        return parsed
-    parsed = _materialise(spark, parsed, "parsed")
     with _LOCK:
-        _CACHE[key] = parsed
-    return parsed
+        hit = _CACHE.get(key)
+    if hit is not None:
+        return hit
+    apply_required_conf(spark)
+    bronze = _materialise(spark, stamped(listed_versions(spark, path)), "bronze")
+    silver = _materialise(spark, to_silver(bronze), "silver")
+    with _LOCK:
+        _CACHE[key] = silver
+    return silver
 
 
 def derived(spark: SparkSession, base: str, name: str, build) -> DataFrame:

@@ -16,7 +16,6 @@ from clinlake.functions.text import nonempty
 from clinlake.operators.extract import (COMPLETE, OBS_FIELDS, OBSERVATION_EXTRACTORS,
                                         PROC_FIELDS, PROCEDURE_EXTRACTORS, REFERENCE,
                                         finish_columns, header_columns, numbered, sections)
-from clinlake.operators.paths import occurrences, or_empty
 from clinlake.plans.corpus import clinical, well_formed
 
 VERSION_COLS = ["file_path", "file_modification_time"]
@@ -185,35 +184,18 @@ def procedures_union_reference(parsed: DataFrame) -> DataFrame:
     return facts.filter(F.col("proc_code").isNotNull()).select(*PROC_TABLE_COLS)
 
 
-def _hl7_date_texts(doc: Column) -> Column:
-    """Every effectiveTime, low, high, birthTime and author time value of a document."""
-    def times(node: Column, path: str) -> Column:
-        return occurrences(node, path)
-
-    def et_values(node: Column, path: str) -> Column:
-        return F.concat(times(node, path + "/@value"), times(node, path + "/low/@value"),
-                        times(node, path + "/high/@value"))
-
-    secs = occurrences(doc, "component/structuredBody/component/section")
-    entries = occurrences(F.struct(secs.alias("s")), "s/entry")
-    entry_values = F.flatten(F.transform(entries, lambda e: F.concat(
-        F.flatten(F.transform(occurrences(e, "organizer/component/observation"),
-                              lambda o: et_values(o, "effectiveTime"))),
-        F.flatten(F.transform(or_empty(e["substanceAdministration"]),
-                              lambda x: et_values(x, "effectiveTime"))),
-        F.flatten(F.transform(or_empty(e["act"]), lambda x: et_values(x, "effectiveTime"))),
-        F.flatten(F.transform(or_empty(e["procedure"]), lambda x: et_values(x, "effectiveTime"))),
-    )))
-    return F.concat(et_values(doc, "effectiveTime"),
-                    times(doc, "recordTarget/patientRole/patient/birthTime/@value"),
-                    times(doc, "author/time/@value"),
-                    entry_values)
+def _date_texts(elements: Column) -> Column:
+    """``@value`` of every effectiveTime, low, high, birthTime and author time element of a document tree."""
+    local = lambda e: F.substring_index(e["name"], ":", -1)
+    by_author = lambda e: (local(e) == "time") & (local(F.get(elements, e["parent"])) == "author")
+    dated = F.filter(elements, lambda e: local(e).isin("effectiveTime", "low", "high", "birthTime") | by_author(e))
+    return F.transform(dated, lambda e: e["attributes"]["value"])
 
 
 def hl7_timestamps(parsed: DataFrame) -> DataFrame:
     """Every distinct date text of the clinical versions, read under both rules."""
     texts = (clinical(parsed)
-             .select(*VERSION_COLS, "content_hash", _hl7_date_texts(_doc()).alias("texts"))
+             .select(*VERSION_COLS, "content_hash", _date_texts(F.col("elements")).alias("texts"))
              .dropDuplicates([*VERSION_COLS, "content_hash"])
              .select(F.explode("texts").alias("raw"))
              .select(nonempty("raw").alias("raw_text"))

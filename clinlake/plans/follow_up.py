@@ -25,7 +25,8 @@ PLAN_ID = ["patient_id", "proc_id", "proc_id_extension"]
 def _entries(spark: SparkSession, base: str, kind: str) -> DataFrame:
     """One row per ``kind`` element (``act`` or ``procedure``) directly under a section's entry."""
     later = corpus.parse_listing(read_listing(spark, table_path(base, "followup_files")))
-    versions = corpus.clinical(corpus.parsed_versions(spark, base).unionByName(later))
+    needed = [*corpus.VERSION_ID, "is_clinical", "doc"]
+    versions = corpus.clinical(corpus.parsed_versions(spark, base).select(*needed).unionByName(later.select(*needed)))
     found = F.flatten(F.transform(occurrences(F.col("doc"), SECTION), lambda s: F.transform(
         occurrences(s, f"entry/{kind}"),
         lambda e: F.struct(first_value(s, "code/@code").alias("section_code"), e.alias("e")))))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.text import landing_source
-from clinlake.operators.parse import parse_documents
+from clinlake.operators.parse import SILVER_COLS, to_silver
 from clinlake.operators.schema import CORRUPT_FIELD
 from clinlake.plans import corpus
 from clinlake.plans import extraction as E
@@ -20,8 +20,6 @@ from clinlake.session import scratch_dir
 from clinlake.sources import bronze as B
 from clinlake.sources.landing import LINEAGE, read_listing, table_path
 
-SILVER_COLS = [*LINEAGE, "malformed", CORRUPT_FIELD, "bz_load_datetime", "load_datetime"]
-
 
 def listing(spark: SparkSession, base: str) -> DataFrame:
     return read_listing(spark, table_path(base, "doc_files"))
@@ -31,15 +29,6 @@ def ingest_log(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(table_path(base, "ingested_files")).select(*B.LOG_COLS)
 
 
-def to_silver(bronze: DataFrame) -> DataFrame:
-    """Parse bronze rows: flag malformed text, keep raw text only for it, stamp load time.
-
-    The parsed tree ``doc`` (NULL for malformed rows) is kept for the fact jobs.
-    """
-    parsed = parse_documents(bronze.withColumnRenamed("load_datetime", "bz_load_datetime"))
-    return parsed.withColumn("load_datetime", F.current_timestamp()).select(*SILVER_COLS, "doc")
-
-
 # --------------------------------------------------------------------------- jobs
 
 def _publish(spark: SparkSession, df: DataFrame, layer: tuple[str, str, str]) -> DataFrame:
@@ -49,15 +38,14 @@ def _publish(spark: SparkSession, df: DataFrame, layer: tuple[str, str, str]) ->
 
 def bronze_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Load every listed file version into the bronze table, tagged and commented."""
-    return _publish(spark, B.to_bronze(listing(spark, base)), BRONZE_TABLE)
+    versions = B.listed_versions(spark, table_path(base, "doc_files"))
+    return _publish(spark, B.stamped(versions), BRONZE_TABLE)
 
 
 def bronze_incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Append only versions earlier loads have not ingested, and extend the ingest log."""
     log = ingest_log(spark, base)
-    appended = (B.unloaded_versions(listing(spark, base), log)
-                .withColumn("load_datetime", F.current_timestamp())
-                .select(*B.BRONZE_COLS))
+    appended = B.stamped(B.listed_versions(spark, table_path(base, "doc_files"), log))
     out = scratch_dir(spark, "bronze_append")
     appended.write.parquet(out)
     written = spark.read.parquet(out)

@@ -13,6 +13,7 @@ from clinlake.plans.publish import (BRONZE_TABLE, OBSERVATIONS_TABLE, PROCEDURES
                                     SILVER_TABLE, publish_table)
 from clinlake.session import scratch_dir
 from clinlake.sources import bronze as B
+from clinlake.sources.landing import table_path
 
 SUMMARY_SCHEMA = "table_name string, quality string, comment string, row_count bigint"
 REFRESH_SCHEMA = "table_name string, rows_added bigint, rows_replaced bigint"
@@ -34,7 +35,8 @@ def published_tables(spark: SparkSession, base: str) -> DataFrame:
         return table
 
     # Each layer is computed from the table written before it.
-    silver = publish(SILVER_TABLE, I.to_silver(publish(BRONZE_TABLE, B.to_bronze(I.listing(spark, base)))))
+    bronze = B.stamped(B.listed_versions(spark, table_path(base, "doc_files")))
+    silver = publish(SILVER_TABLE, I.to_silver(publish(BRONZE_TABLE, bronze)))
     target_obs = T.prior_observations(spark, base)
     target_proc = T.prior_procedures(spark, base)
     publish(OBSERVATIONS_TABLE, T.refresh_observations(target_obs, FX.observations_union_reference(silver)))
@@ -60,18 +62,15 @@ def _counts(feed: DataFrame) -> tuple[int, int]:
     return int(row["added"]), int(row["replaced"])
 
 
-def refresh_layers(spark: SparkSession, listing: DataFrame, log: DataFrame,
+def refresh_layers(spark: SparkSession, unloaded: DataFrame, log: DataFrame,
                    target_obs: DataFrame, target_proc: DataFrame, out_root: str) -> list[tuple]:
-    """Bring bronze, silver and both fact tables up to date with unloaded versions.
+    """Bring bronze, silver and both fact tables up to date with versions that the log lacks.
 
     New table versions are written into fresh folders under ``out_root``, so a
     run stopped midway leaves the tables it started from as they were.
     """
-    appended = (B.unloaded_versions(listing, log)
-                .withColumn("load_datetime", F.current_timestamp())
-                .select(*B.BRONZE_COLS))
     bronze_dir = f"{out_root}/bronze"
-    appended.write.parquet(bronze_dir)
+    B.stamped(unloaded).write.parquet(bronze_dir)
     bronze = spark.read.parquet(bronze_dir)
     silver_dir = f"{out_root}/silver"
     I.to_silver(bronze).write.parquet(silver_dir)
@@ -100,7 +99,8 @@ def refresh_layers(spark: SparkSession, listing: DataFrame, log: DataFrame,
 
 def medallion_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Run the four layers for unloaded files and report rows added and replaced."""
-    rows = refresh_layers(spark, I.listing(spark, base), I.ingest_log(spark, base),
+    log = I.ingest_log(spark, base)
+    rows = refresh_layers(spark, B.listed_versions(spark, table_path(base, "doc_files"), log), log,
                           T.prior_observations(spark, base), T.prior_procedures(spark, base),
                           scratch_dir(spark, "medallion"))
     return spark.createDataFrame(rows, REFRESH_SCHEMA)

@@ -161,8 +161,9 @@ def active_medications(spark: SparkSession, base: str) -> DataFrame:
     meds = _complete_obs(spark, base).filter(
         (F.col("data_type") == X.MEDICATIONS) & F.col("patient_id").isNotNull())
     row = F.struct("obs_name", F.col("obs_value").alias("dose"), "obs_status", "document_date")
+    active = F.coalesce(F.lower(strip_ws("obs_status")) == "active", F.lit(False))
     order = F.struct(F.col("document_date").isNotNull(), "document_date",
-                     "file_modification_time", "fact_key")
+                     "file_modification_time", active, "fact_key")
     agg = meds.groupBy("patient_id", "obs_code").agg(
         F.max_by(row, order).alias("r"), F.min("obs_date").alias("first_start"))
     return (agg.filter(F.lower(strip_ws("r.obs_status")) == "active")
@@ -188,7 +189,7 @@ def procedure_history(spark: SparkSession, base: str) -> DataFrame:
         F.col("patient_id").isNotNull() & (F.col("proc_mood") == "EVN"))
     return rows.groupBy("patient_id", "proc_code").agg(
         F.count_distinct("fact_key").alias("occurrences"),
-        F.count_distinct(F.when(F.col("proc_date").isNotNull(), F.col("fact_key"))).alias("dated"),
+        F.count("proc_date").alias("dated"),
         F.min("proc_date").alias("first_date"), F.max("proc_date").alias("last_date"),
         F.sort_array(F.collect_set("proc_code_system")).alias("code_systems"))
 

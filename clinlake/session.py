@@ -4,6 +4,7 @@
 * ``spark.sql.caseSensitive=true``: XML element names are case-sensitive
   (``Patient`` is not ``patient``); with case-insensitive resolution the XML
   reader would merge such elements into one field.
+* Arrow batches of at most 16 MB: documents can be long.
 * AQE on, so shuffle partition counts and skewed partitions are re-planned at
   run time.
 """
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.caseSensitive": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
 }
 
 DEFAULT_CONF = {

@@ -4,14 +4,18 @@ A file *version* is ``(file_path, file_modification_time, value)``.  The ingest
 log records which ``(file_path, file_modification_time)`` pairs earlier loads
 took, under an increasing ``batch_id``.  All comparisons are joins and
 groupings on those keys; file contents are never compared through the log.
+
+Text stays where it is read: repeated and loaded versions of a stored listing are
+found by narrow keys, and only the places of those rows are sent to the text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinlake.operators.parse import distinct_versions
+from clinlake.session import store
 from clinlake.sources.landing import LINEAGE
 
 BRONZE_COLS = ["value", *LINEAGE, "load_datetime"]
@@ -20,16 +24,45 @@ LOG_COLS = ["file_path", "file_name", "file_size", "file_modification_time",
 PAIR = ["file_path", "file_modification_time"]
 
 
-def to_bronze(listing: DataFrame, load_time: Column | None = None) -> DataFrame:
-    """One bronze row per distinct version, stamped with this run's load time."""
+#: Where a row of a stored listing lies, and how many such places are sent to every executor
+#: at most; more are joined by a shuffle.
+PLACE = ["_file", "_row"]
+BROADCAST_PLACES = 500_000
+
+
+def stamped(versions: DataFrame, load_time: Column | None = None) -> DataFrame:
+    """Bronze rows of distinct versions, stamped with this run's load time."""
     stamp = load_time if load_time is not None else F.current_timestamp()
-    return distinct_versions(listing).withColumn("load_datetime", stamp).select(*BRONZE_COLS)
+    return versions.withColumn("load_datetime", stamp).select(*BRONZE_COLS)
+
+
+def to_bronze(listing: DataFrame, load_time: Column | None = None) -> DataFrame:
+    """One bronze row per distinct version of any frame, stamped with this run's load time."""
+    return stamped(distinct_versions(listing), load_time)
+
+
+def _at(rows: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """``rows`` at some places (``left_semi``) or at all others (``left_anti``)."""
+    places, _ = store(places.select(*PLACE), "listing-places")
+    return rows.join(F.broadcast(places) if places.count() <= BROADCAST_PLACES else places, PLACE, how)
+
+
+def listed_versions(spark: SparkSession, path: str, log: DataFrame | None = None) -> DataFrame:
+    """Distinct versions of the listing stored at ``path``, without those that ``log`` holds."""
+    rows = spark.read.parquet(path).select(*LINEAGE, "value", F.col("_metadata.file_path").alias("_file"),
+                                           F.col("_metadata.row_index").alias("_row"))
+    if log is not None:
+        rows = _at(rows, rows.select(*PAIR, *PLACE).join(log.select(*PAIR).distinct(), PAIR, "left_anti"), "left_semi")
+    same = Window.partitionBy(*PAIR, "_hash").orderBy(*PLACE)
+    repeats = (rows.select(*PAIR, *PLACE, F.sha2("value", 256).alias("_hash"))
+               .withColumn("_n", F.row_number().over(same)).filter("_n > 1"))
+    return _at(rows, repeats, "left_anti").drop(*PLACE)
 
 
 def unloaded_versions(listing: DataFrame, log: DataFrame) -> DataFrame:
-    """Distinct versions whose (path, time) pair the log does not hold."""
+    """Distinct versions of any frame whose (path, time) pair the log does not hold."""
     loaded = log.select(*PAIR).distinct()
-    return distinct_versions(listing).join(loaded, PAIR, "left_anti")
+    return distinct_versions(listing.join(loaded, PAIR, "left_anti"))
 
 
 def pending_versions(listing: DataFrame, log: DataFrame) -> DataFrame:

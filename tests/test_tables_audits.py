@@ -62,13 +62,13 @@ def test_medallion_refresh_then_nothing_new(spark, small_dir):
     out = tempfile.mkdtemp(prefix="clinlake-medallion-")
     listing = I.listing(spark, small_dir)
     log = I.ingest_log(spark, small_dir)
-    rows = P.refresh_layers(spark, listing, log, T.prior_observations(spark, small_dir),
+    rows = P.refresh_layers(spark, B.unloaded_versions(listing, log), log, T.prior_observations(spark, small_dir),
                             T.prior_procedures(spark, small_dir), out + "/run1")
     first = {r[0]: r for r in rows}
     pending = I.pending_file_versions(spark, small_dir).count()
     assert first["ccda_ingest_bronze"][1] >= pending > 0
     log2 = log.unionByName(spark.read.parquet(out + "/run1/ingest_log"))
-    rows = P.refresh_layers(spark, listing, log2, spark.read.parquet(out + "/run1/observations"),
+    rows = P.refresh_layers(spark, B.unloaded_versions(listing, log2), log2, spark.read.parquet(out + "/run1/observations"),
                             spark.read.parquet(out + "/run1/procedures"), out + "/run2")
     assert all(r[1] == 0 and r[2] == 0 for r in rows), rows
 
