@@ -3,10 +3,9 @@
 * :func:`latest_by_key` keeps one row per key: the greatest by an ordering.
 * :func:`upsert_latest` applies a batch of changes to a target table
   (SCD type 1: insert new keys, replace rows by newer ones, ignore older late
-  arrivals, never delete).  Latest-wins is idempotent and order-free, so
-  replaying a batch or splitting the input differently gives the same table,
-  as long as the rows of one file version travel in one batch (on equal
-  sequence a change beats the table).
+  arrivals, never delete).  Each row remembers when it was taken from changes
+  (:data:`CHANGED_AT`), so a row of an earlier batch still counts as a change:
+  replaying a batch, or splitting the input anywhere, gives the same table.
 * :func:`change_feed` derives row-level inserts, updates and deletes between
   two versions of a keyed table.
 
@@ -23,6 +22,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Column of an upserted table: when the row was taken from changes; NULL for the rows it started from.
+CHANGED_AT = "changed_at"
+
 
 def preference(col: str, ranked: Sequence[str]) -> Column:
     """Rank of ``col`` in ``ranked`` (first is preferred); others rank last."""
@@ -55,14 +57,18 @@ def upsert_latest(target: DataFrame, changes: DataFrame, keys: Sequence[str],
                   tiebreak: Sequence[str] | None = None) -> DataFrame:
     """Latest-wins upsert of ``changes`` into ``target`` (no deletes).
 
-    Per key the row with the greatest ``sequence`` wins; on equal sequence a
-    change beats a target row, then ``extra_order`` decides.
+    Per key the row with the greatest ``sequence`` wins; on equal sequence a change beats a row that
+    the table started from, then ``extra_order`` decides, then a hash of the ``tiebreak`` columns.
+    The result has the columns of ``target`` and :data:`CHANGED_AT`; pass it on to the next upsert.
     """
-    cols = target.columns
-    unioned = (target.select(*cols).withColumn("_from_change", F.lit(0))
-               .unionByName(changes.select(*cols).withColumn("_from_change", F.lit(1))))
-    order = [F.col(sequence).desc_nulls_last(), F.col("_from_change").desc(), *extra_order]
-    return latest_by_key(unioned, keys, order, tiebreak or cols).drop("_from_change")
+    cols = [c for c in target.columns if c != CHANGED_AT]
+    changed = F.col(CHANGED_AT) if CHANGED_AT in target.columns else F.lit(None).cast("timestamp")
+    now = F.col(CHANGED_AT) if CHANGED_AT in changes.columns else F.current_timestamp()
+    unioned = target.select(*cols, changed.alias(CHANGED_AT)).unionByName(changes.select(*cols, now.alias(CHANGED_AT)))
+    # Of rows that are equal in all this, the first to arrive stays, so a replay changes nothing.
+    order = [F.col(sequence).desc_nulls_last(), F.col(CHANGED_AT).isNull(), *extra_order,
+             F.xxhash64(*(tiebreak or cols)).desc(), F.col(CHANGED_AT)]
+    return latest_by_key(unioned, keys, order, tiebreak or cols)
 
 
 def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str],

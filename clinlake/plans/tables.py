@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.operators import extract as X
-from clinlake.operators.upsert import change_feed, latest_by_key, preference, upsert_latest
+from clinlake.operators.upsert import CHANGED_AT, change_feed, latest_by_key, preference, upsert_latest
 from clinlake.plans import extraction as E
 from clinlake.plans import facts as FX
 from clinlake.session import scratch_dir
@@ -37,6 +37,12 @@ def _obs_order() -> list[Column]:
     return [preference("data_type", [X.LAB_RESULTS]), F.col("insert_date").desc_nulls_last()]
 
 
+def _obs_upsert_order() -> list[Column]:
+    """As above, but changes of different runs don't compare by their load time."""
+    loaded = F.when(F.col(CHANGED_AT).isNull(), F.col("insert_date"))
+    return [preference("data_type", [X.LAB_RESULTS]), loaded.desc_nulls_last()]
+
+
 def _proc_order() -> list[Column]:
     return [preference("data_type", [X.SURGICAL_PROCEDURE])]
 
@@ -56,7 +62,7 @@ def prior_procedures(spark: SparkSession, base: str) -> DataFrame:
 def refresh_observations(target: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert observation facts: latest file wins per key, changes beat the target
     on equal time, LAB_RESULTS beats VITAL_SIGNS, later insert_date beats earlier."""
-    return upsert_latest(target, changes, OBS_KEY, "file_modification_time", _obs_order(),
+    return upsert_latest(target, changes, OBS_KEY, "file_modification_time", _obs_upsert_order(),
                          tiebreak=OBS_TIEBREAK)
 
 
@@ -106,7 +112,7 @@ def observations_gold(spark: SparkSession, base: str) -> DataFrame:
     history = change_feed(reduce_observations_target(target), table, OBS_KEY,
                           FX.OBS_TABLE_COLS, ignore=["insert_date"])
     history.write.parquet(table_dir + "_changes")
-    return table
+    return table.select(*FX.OBS_TABLE_COLS)
 
 
 def procedures_gold(spark: SparkSession, base: str) -> DataFrame:
@@ -117,7 +123,7 @@ def procedures_gold(spark: SparkSession, base: str) -> DataFrame:
     table = spark.read.parquet(table_dir)
     history = change_feed(reduce_procedures_target(target), table, PROC_KEY, FX.PROC_TABLE_COLS)
     history.write.parquet(table_dir + "_changes")
-    return table
+    return table.select(*FX.PROC_TABLE_COLS)
 
 
 OBS_FEED_COLS = ["change_type", "title", "document_date", "author_org", "obs_id", "file_name",

@@ -7,9 +7,9 @@ restarts where it left off:
   content hash) in the state store, appended by the exactly-once file sink;
 * silver - the bronze folder read as a stream of appended files, parsed once
   per row, appended by the file sink;
-* fact tables - silver read as a stream; each micro-batch upserts its facts
-  into the latest committed table state and commits a new state
-  (:mod:`clinlake.streaming.snapshots`);
+* fact tables - silver read as a stream; each micro-batch appends its facts to
+  the table's changes, which readers merge into its last whole state
+  (:mod:`clinlake.streaming.fact_tables`);
 * monitors - running counts per source and hour or day, kept in the state
   store with no watermark, so late listings update their own window.
 
@@ -25,13 +25,12 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.text import landing_source
 from clinlake.operators.parse import is_malformed
-from clinlake.plans import facts as FX
 from clinlake.plans import ingest as I
 from clinlake.plans import tables as T
 from clinlake.session import apply_required_conf, scratch_dir
 from clinlake.sources import bronze as B
 from clinlake.sources.landing import LINEAGE, stream_listing
-from clinlake.streaming import snapshots
+from clinlake.streaming import fact_tables, snapshots
 
 LISTING_FILE = "doc_files.parquet"
 BRONZE_SCHEMA = ("value string, file_path string, file_name string, file_size bigint, "
@@ -117,48 +116,23 @@ def silver_parse_stream(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- fact tables
 
-def upsert_batch(kind: str, table_root: str):
-    """``foreachBatch`` function upserting a silver micro-batch into a fact table."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        apply_required_conf(spark)
-        state_id = batch_id + 1
-        base_id = snapshots.latest_before(spark, table_root, state_id)
-        target = spark.read.parquet(snapshots.snapshot_dir(table_root, base_id))
-        if kind == "observations":
-            new_state = T.refresh_observations(target, FX.observations_union_reference(batch))
-        else:
-            new_state = T.refresh_procedures(target, FX.procedures_union_reference(batch))
-        snapshots.write_snapshot(new_state, table_root, state_id)
-    return apply
-
-
 def start_fact_stream(spark: SparkSession, silver_dir: str, silver_schema, table_root: str,
                       checkpoint: str, kind: str, max_files: int | None = None):
-    return (stream_table(spark, silver_dir, silver_schema, max_files).writeStream
-            .foreachBatch(upsert_batch(kind, table_root))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
-def seed_table(initial: DataFrame, table_root: str) -> None:
-    """Commit the starting state of a fact table as state 0.
-
-    Micro-batch ``n`` publishes state ``n + 1`` from the newest state below it.
-    """
-    if not snapshots.committed_versions(initial.sparkSession, table_root):
-        snapshots.write_snapshot(initial, table_root, 0)
+    """Append the facts of new silver rows to the changes of a fact table."""
+    apply_required_conf(spark)
+    silver = stream_table(spark, silver_dir, silver_schema, max_files)
+    return append_table(fact_tables.changes_of(silver, kind), f"{table_root}/changes", checkpoint)
 
 
 def _fact_stream(spark: SparkSession, base: str, kind: str, initial: DataFrame) -> DataFrame:
     root = scratch_dir(spark, f"{kind}_stream")
     _, silver_dir = _bronze_and_silver(spark, base, root)
     table_root = f"{root}/{kind}"
-    seed_table(initial, table_root)
+    fact_tables.seed_table(initial, table_root)
     silver_schema = spark.read.parquet(silver_dir).schema
     _run(start_fact_stream(spark, silver_dir, silver_schema, table_root,
                            f"{root}/_checkpoints/{kind}", kind))
-    return snapshots.read_latest(spark, table_root)
+    return fact_tables.current_table(spark, table_root, kind)
 
 
 def observations_gold_stream(spark: SparkSession, base: str) -> DataFrame:

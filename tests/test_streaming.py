@@ -12,7 +12,7 @@ from clinlake.plans import ingest as I
 from clinlake.plans import tables as T
 from clinlake.sources import bronze as B
 from clinlake.streaming import jobs as S
-from clinlake.streaming import snapshots
+from clinlake.streaming import fact_tables, snapshots
 
 
 def _run(q):
@@ -70,16 +70,20 @@ def test_fact_stream_matches_batch_refresh(spark, odd_dir, landing):
     _run(S.start_bronze_stream(spark, inbox, f"{out}/bronze", f"{out}/c1", max_files=2))
     _run(S.start_silver_stream(spark, f"{out}/bronze", f"{out}/silver", f"{out}/c2", max_files=2))
     table_root = f"{out}/observations"
-    S.seed_table(T.prior_observations(spark, odd_dir), table_root)
     schema = spark.read.parquet(f"{out}/silver").schema
-    _run(S.start_fact_stream(spark, f"{out}/silver", schema, table_root, f"{out}/c3",
-                             "observations", max_files=1))
-    # A replayed run from the same progress changes nothing.
-    _run(S.start_fact_stream(spark, f"{out}/silver", schema, table_root, f"{out}/c3",
-                             "observations", max_files=1))
-    assert len(snapshots.committed_versions(spark, table_root)) > 2
-    streamed = snapshots.read_latest(spark, table_root)
-    batch = T.observations_gold(spark, odd_dir)
-    cols = T.OBS_KEY + ["file_modification_time"]
-    assert streamed.count() == batch.count()
-    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    batches = {"observations": T.observations_gold(spark, odd_dir), "procedures": T.procedures_gold(spark, odd_dir)}
+    for kind, initial in (("observations", T.prior_observations(spark, odd_dir)), ("procedures", T.prior_procedures(spark, odd_dir))):
+        table_root = f"{out}/{kind}"
+        fact_tables.seed_table(initial, table_root)
+        run = lambda: _run(S.start_fact_stream(spark, f"{out}/silver", schema, table_root, f"{out}/c-{kind}", kind, max_files=1))
+        run()
+        cols = [c for c in batches[kind].columns if c != "insert_date"]
+        expected = sorted(batches[kind].select(*cols).collect(), key=repr)
+        streamed = fact_tables.current_table(spark, table_root, kind)
+        assert sorted(streamed.select(*cols).collect(), key=repr) == expected
+        # A run without new input, and a merge of the changes into a new state, leave the same rows.
+        run()
+        assert fact_tables.compact(spark, table_root, kind, share=0)
+        merged = fact_tables.current_table(spark, table_root, kind)
+        assert sorted(merged.collect(), key=repr) == sorted(streamed.collect(), key=repr)
+        assert len(snapshots.committed_versions(spark, f"{table_root}/states")) == 2

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clinlake.operators.upsert import change_feed, latest_by_key, preference, upsert_latest
+from clinlake.operators.upsert import CHANGED_AT, change_feed, latest_by_key, preference, upsert_latest
 from clinlake.plans import extraction as E
 from clinlake.plans import tables as T
 
@@ -46,31 +46,22 @@ rows_strategy = st.lists(
           suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=rows_strategy, cuts=st.lists(st.integers(0, 25), max_size=3), seed=st.randoms())
 def test_upsert_is_order_split_and_replay_free(spark, rows, cuts, seed):
-    # Rows distinct per (key, seq, kind), so no tie is left to chance.  Rows
-    # sharing key and sequence come from one file and so travel in one batch.
-    unique = {}
-    for r in rows:
-        unique[(r[0], r[1], r[2], r[3])] = r
-    files = defaultdict(list)
-    for r in unique.values():
-        files[(r[0], r[1], r[2])].append(r)
-    rows = list(unique.values())
-    order = [F.col("seq").desc(), preference("kind", ["LAB"])]
-    empty = spark.createDataFrame([], SCHEMA)
-    whole = upsert_latest(empty, spark.createDataFrame(rows, SCHEMA), ["k1", "k2"], "seq", order[1:])
-    expected = sorted(map(tuple, whole.collect()), key=repr)
-
-    shuffled = list(files.values())
+    # Any split, also between rows of one key and sequence, gives the same table.
+    keys, order = ["k1", "k2"], [preference("kind", ["LAB"])]
+    start = spark.createDataFrame([("a", "x", 3, "LAB", "table"), ("b", None, 3, "X", "table")], SCHEMA)
+    whole = upsert_latest(start, spark.createDataFrame(rows, SCHEMA), keys, "seq", order)
+    expected = sorted(map(tuple, whole.drop(CHANGED_AT).collect()), key=repr)
+
+    shuffled = list(rows)
     seed.shuffle(shuffled)
     bounds = sorted({min(c, len(shuffled)) for c in cuts} | {0, len(shuffled)})
-    batches = [[r for f in shuffled[a:b] for r in f] for a, b in zip(bounds, bounds[1:]) if b > a]
+    batches = [shuffled[a:b] for a, b in zip(bounds, bounds[1:]) if b > a]
     batches.append(batches[0])  # a replayed batch
-    state = empty
+    state = start
     for batch in batches:
-        state = upsert_latest(state, spark.createDataFrame(batch, SCHEMA), ["k1", "k2"], "seq",
-                              order[1:])
-        state = spark.createDataFrame(state.collect(), SCHEMA)
-    assert sorted(map(tuple, state.collect()), key=repr) == expected
+        state = upsert_latest(state, spark.createDataFrame(batch, SCHEMA), keys, "seq", order)
+        state = spark.createDataFrame(state.collect(), state.schema)
+    assert sorted(map(tuple, state.drop(CHANGED_AT).collect()), key=repr) == expected
 
 
 def test_change_feed_kinds(spark):
