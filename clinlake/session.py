@@ -24,6 +24,9 @@ REQUIRED_CONF = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
 }
 
+#: Folders named in this run, which may be deleted again.
+_OWN: set[str] = set()
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -73,7 +76,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _OWN.add(path)
+    return path
 
 
 def store(df: DataFrame, name: str) -> tuple[DataFrame, str]:
@@ -89,7 +94,9 @@ def store(df: DataFrame, name: str) -> tuple[DataFrame, str]:
 
 
 def discard(spark: SparkSession, path: str) -> None:
-    """Delete a folder that :func:`store` returned earlier in this application."""
+    """Delete a folder that :func:`scratch_dir` or :func:`store` named earlier in this run; refuse any other."""
+    if path not in _OWN:
+        raise ValueError(f"{path} was not made in this run")
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
