@@ -68,14 +68,39 @@ def decoded_name(name):
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
+def empty_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The files under ``path`` without content, in the columns of :func:`read_documents`.
+
+    Spark lists them but its readers pass over them, so they are what the listing has more than the
+    readers; the store is asked for the modification time of each.
+    """
+    jvm, store_conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    listed = spark._jsparkSession.createDataset(
+        jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles()),
+        jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    as_read = lambda c: F.regexp_replace(c, "^file:/+", "file:/")
+    read = files.select(as_read(F.col("_metadata.file_path")).alias("value"))
+    rows = []
+    for row in DataFrame(listed, spark).select(as_read("value").alias("value")).join(read, "value", "left_anti").toLocalIterator():
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row["value"]))
+        changed = file.getFileSystem(store_conf).getFileStatus(file).getModificationTime()
+        rows.append((row["value"], file.getName(), changed))
+    found = spark.createDataFrame(rows, "file_path string, file_name string, changed long")
+    nothing = F.lit(0).cast("long")
+    return found.select(F.lit("").alias("value"), "file_path", "file_name", nothing.alias("file_size"),
+                        nothing.alias("file_block_start"), nothing.alias("file_block_length"),
+                        F.timestamp_millis("changed").alias("file_modification_time"))
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path`` with its whole text in ``value``.
+    """One row per file under ``path`` with its whole text in ``value``, empty files included.
 
     A file is one unsplittable row; names starting with ``_`` or ``.`` are
     skipped by the file source.
     """
     raw = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    return with_file_lineage(raw)
+    return with_file_lineage(raw).unionByName(empty_documents(spark, path))
 
 
 def stream_documents(spark: SparkSession, path: str,
@@ -84,7 +109,8 @@ def stream_documents(spark: SparkSession, path: str,
 
     The file source remembers the paths it has listed in the query's
     checkpoint, so a restart picks up only unseen ones, however old.  A file
-    overwritten in place is not read again; :func:`changed_documents` finds those.
+    overwritten in place is not read again and an empty one gives no row;
+    :func:`changed_documents` finds both.
     """
     reader = (spark.readStream.format("text").option("wholetext", True)
               .option("recursiveFileLookup", True).option("maxFileAge", ANY_AGE))
@@ -94,7 +120,7 @@ def stream_documents(spark: SparkSession, path: str,
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Path and modification time of every file under ``path``, contents unread."""
+    """Path and modification time of every file under ``path`` with content, which stays unread."""
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
               .select(F.col("_metadata.file_path").alias("file_path"),
                       F.col("_metadata.file_modification_time").alias("file_modification_time")))
@@ -109,12 +135,14 @@ def changed_documents(spark: SparkSession, path: str, bronze: DataFrame) -> Data
     pending change are then read whole, and matched to the pending versions.
     """
     pair = ["file_path", "file_modification_time"]
-    pending = list_files(spark, path).join(bronze.select(*pair).distinct(), pair, "left_anti")
+    held = bronze.select(*pair).distinct()
+    empty = empty_documents(spark, path).join(held, pair, "left_anti")
+    pending = list_files(spark, path).join(held, pair, "left_anti")
     # Told in the session's time zone, which the reader's option is read in, too.
     before = F.min("file_modification_time") - F.expr("interval 1 microsecond")
     since = pending.agg(F.date_format(before, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).first()[0]
     if since is None:
-        return read_documents(spark, path).filter(F.lit(False))
+        return empty
     raw = (spark.read.option("recursiveFileLookup", True).option("modifiedAfter", since)
            .text(path, wholetext=True))
-    return with_file_lineage(raw).join(pending, pair, "left_semi")
+    return with_file_lineage(raw).join(pending, pair, "left_semi").unionByName(empty)

@@ -48,6 +48,21 @@ def test_changed_documents_picks_new_and_overwritten(spark):
     assert changed == {"a.xml": "<a>2</a>", "c.xml": "<c>1</c>"}
 
 
+def test_empty_files_are_read_and_followed(spark):
+    folder = tempfile.mkdtemp(prefix="clinlake-empty-")
+    _write(folder, "full.xml", "<a/>", 1_700_000_000)
+    _write(folder, "é 0%.xml", "", 1_700_000_100)
+    first = L.read_documents(spark, folder).cache()
+    assert {(r.file_name, r.value, r.file_size) for r in first.collect()} == {("full.xml", "<a/>", 4), ("é 0%.xml", "", 0)}
+    assert L.changed_documents(spark, folder, first).count() == 0
+    _write(folder, "é 0%.xml", "<b/>", 1_700_000_200)
+    _write(folder, "full.xml", "", 1_700_000_300)
+    changed = L.changed_documents(spark, folder, first).collect()
+    assert {(r.file_name, r.value) for r in changed} == {("full.xml", ""), ("é 0%.xml", "<b/>")}
+    paths = {r.file_name: r.file_path for r in first.collect()}
+    assert {r.file_name: r.file_path for r in changed} == paths
+
+
 def test_stream_documents_takes_each_file_once(spark):
     folder = tempfile.mkdtemp(prefix="clinlake-stream-")
     out = tempfile.mkdtemp(prefix="clinlake-stream-out-")
