@@ -2,10 +2,10 @@
 
 A sequence of tokens is the BPE encoding of its bytes exactly when each adjacent
 pair is *compatible*: encoding the pair's bytes alone gives that pair back.  So no
-merges are replayed.  An automaton of all tokens gives the longest match at a
-position; a token that does not suit the one before it gives way to a shorter one,
-and where none fits the encoder steps back, never returning to a position known to
-lead nowhere, which keeps the work linear in the length of the piece.
+merges are replayed.  An automaton of all tokens passes over a piece once and gives the
+longest match at each position; a token that does not suit the one before it gives way to the
+next shorter one that begins it, and where none fits the encoder steps back, never returning to
+a position known to lead nowhere, which keeps the work linear in the length of the piece.
 Decoding looks up each token's bytes in one table by offset.
 
 The vocabulary is a ``tokenizers`` JSON file of a byte-level BPE whose token ids
@@ -69,6 +69,10 @@ class Codec(dict):
         for token, i in self.ids.items():
             self.matcher.add_word(token, i)
         self.matcher.make_automaton()
+        #: Bytes of each token, and the longest other token that it begins with.
+        self.size = {i: len(token) for token, i in self.ids.items()}
+        self.shorter = {i: next((self.ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), None)
+                        for token, i in self.ids.items()}
         self.compatible_pairs: dict[tuple[int, int], bool] = {}
         self.split = regex.compile(SPLIT).findall
 
@@ -116,30 +120,30 @@ class Codec(dict):
     def encode_piece(self, piece: str) -> list[int]:
         """Tokens of one piece: the longest match that suits its neighbour, else step back."""
         text = piece.encode().decode("latin-1")
-        ids, pairs, match, end = self.ids, self.compatible_pairs, self.matcher.longest_prefix, len(text)
-        if text in ids:
-            return [ids[text]]
-        tokens, starts, dead, at = [], [], set(), 0
-        stop = match(text)
-        while at < end:
+        if text in self.ids:
+            return [self.ids[text]]
+        pairs, size, shorter = self.compatible_pairs, self.size, self.shorter
+        longest: list[int | None] = [None] * (len(text) + 1)
+        for last, token in self.matcher.iter(text):  # of matches with one start, the longest comes last
+            longest[last + 1 - size[token]] = token
+        tokens, dead, at, token = [], set(), 0, longest[0]
+        while at < len(text):
             before = tokens[-1] if tokens else None
-            while stop > at:
-                token = ids.get(text[at:stop])
-                if token is not None and stop not in dead:
+            while token is not None:
+                if at + size[token] not in dead:
                     fits = before is None or pairs.get((before, token))
                     if fits or fits is None and self.compatible(before, token):
                         break
-                stop -= 1
-            if stop > at:
+                token = shorter[token]
+            if token is not None:
                 tokens.append(token)
-                starts.append(at)
-                at = stop
-                stop = at + match(text[at:]) if at < end else at
+                at += size[token]
+                token = longest[at]
             else:  # nothing fits here: take back the last token and try a shorter one
                 dead.add(at)
-                stop = at - 1
-                at = starts.pop()
-                tokens.pop()
+                last = tokens.pop()
+                at -= size[last]
+                token = shorter[last]
         return tokens
 
     def _pieces(self, text: str) -> bytes:

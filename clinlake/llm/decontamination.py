@@ -33,7 +33,7 @@ from clinlake.llm.frames import bound_batches, pick
 
 WINDOW, LEAST_WORDS = 8, 5
 #: Words of a window that may be placeholders, and share of an item that has to be found.
-PLACEHOLDERS, COVERAGE = 4, 0.5
+PLACEHOLDERS, COVERAGE = 6, 0.5
 #: Consecutive exact words of an item that are a leak whatever their share of it.
 VERBATIM = 13
 #: Items of fewer words have to stand by themselves.
@@ -47,6 +47,8 @@ UNITS = """mm cm m km in ft yd mi mg g kg t lb lbs oz ml l gal s sec min h hr hr
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_DIGIT, _IN_NUMBER = np.zeros(256, bool), np.zeros(256, bool)
+_DIGIT[48:58] = _IN_NUMBER[list(b".,")] = True
 _STOP = np.zeros(256, bool)
 _STOP[[10, *b".!?:\""]] = True
 #: Place of the exact words among the codes.
@@ -75,7 +77,11 @@ class Template:
 
 def template(block: Block, units: np.ndarray) -> Template:
     data = block.data
-    starts, ends, firsts = runs_of(_LETTER[data], block.offsets)
+    inside = _LETTER[data]
+    # A comma or point between digits belongs to the number, unless a text ends there.
+    joint = np.flatnonzero(_IN_NUMBER[data[1:-1]] & _DIGIT[data[:-2]] & _DIGIT[data[2:]]) + 1
+    inside[joint[~np.isin(joint, block.offsets) & ~np.isin(joint + 1, block.offsets)]] = True
+    starts, ends, firsts = runs_of(inside, block.offsets)
     value = RangeHash(byte_codes(data, fold_case=True))(starts, ends)
     if not len(value):
         return Template(value, (value, value, value), np.zeros(0, bool), starts, ends, firsts)

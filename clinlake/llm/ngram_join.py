@@ -425,7 +425,21 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns; of each group the document with the smallest id stays."""
-    found = near_duplicates(docs).filter("component_id < doc_id").select("doc_id").distinct()
-    gone, _ = store(found, "near-duplicates")
-    return drop_ids(docs, gone)
+    """``docs`` with all its columns; of each group the document with the smallest id stays.
+
+    Rows that share an id are judged one by one.
+    """
+    repeated = pick(docs, "doc_id").groupBy("doc_id").count().filter("count > 1")
+    if repeated.isEmpty():
+        found = near_duplicates(docs).filter("component_id < doc_id").select("doc_id").distinct()
+        gone, _ = store(found, "near-duplicates")
+        return drop_ids(docs, gone)
+    names = list(docs.columns)
+    own, text = (f"_{names.index(n)}" for n in ("doc_id", "text"))
+    rows, _ = store(docs.toDF(*[f"_{i}" for i in range(len(names))])
+                    .withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = (near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col(text).alias("text")))
+              .withColumnRenamed("doc_id", "row").join(rows.select("row", F.col(own).alias("own")), "row"))
+    groups, _ = store(groups, "near-duplicate-rows")
+    stay = groups.groupBy("component_id").agg(F.min(F.struct("own", "row"))["row"].alias("row"))
+    return rows.join(stay.select("row"), "row", "left_semi").drop("row").toDF(*names)
