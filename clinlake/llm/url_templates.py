@@ -1,8 +1,7 @@
 """URL filter: given rules first, and a tree of path templates for everything else.
 
 Each host has a tree of path segments.  Segments with digits are variable and
-become ``*`` at once, and so do all after the third.  Then, level by level,
-branches whose share of blocked pages does not differ significantly from that of
+become ``*`` at once.  Then, level by level down to the deepest path, branches whose share of blocked pages does not differ significantly from that of
 their siblings are merged into one ``*`` branch; what stays apart is a template
 that behaves differently.  Pages that a rule decides serve as labels.  A template's
 purity is its share of blocked labels, smoothed towards that of the same template
@@ -22,7 +21,8 @@ from pyspark.sql import functions as F
 from clinlake.llm.frames import pick
 from clinlake.session import store
 
-DEPTH = 3
+#: Levels of the tree that are merged before the result is stored; paths may be deep.
+LEVELS_AT_ONCE = 3
 #: Standard errors that a branch must differ by, weight of the smoothing, and least blocked share to reject.
 DIFFERENT, SMOOTHING, REJECT = 1.96, 5.0, 0.5
 #: Templates sent to every task; more are joined by a shuffle.
@@ -48,17 +48,20 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
 
 
 def _merge_level(tree: DataFrame, level: int) -> DataFrame:
-    """Replace segment ``level`` by ``*`` where its branch behaves like its siblings."""
-    above, own = ["host", *[f"s{i}" for i in range(level)]], f"s{level}"
-    branch = tree.groupBy(*above, own).agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
+    """Take segment ``level`` into the template, as ``*`` where its branch behaves like its siblings."""
+    above = ["host", "template"]
+    tree = tree.withColumn("own", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
+    branch = tree.groupBy(*above, "own").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
     parent = branch.groupBy(*above).agg(F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
     rest_n, rest_k = F.col("all_n") - F.col("n"), F.col("all_k") - F.col("k")
     share = (F.col("all_k") + 0.5) / (F.col("all_n") + 1)
     error = F.sqrt(share * (1 - share) * (1 / (F.col("n") + 0.5) + 1 / (rest_n + 0.5)))
     apart = F.abs((F.col("k") + 0.5 * share) / (F.col("n") + 0.5) - (rest_k + 0.5 * share) / (rest_n + 0.5)) > DIFFERENT * error
-    flagged = branch.alias("b").join(parent.alias("p"), above).select(*above, own, apart.alias("apart"))
-    return (tree.join(flagged, [*above, own]).withColumn(own, F.when(F.col("apart") | (F.col(own) == ""), F.col(own)).otherwise("*"))
-            .drop("apart"))
+    flagged = branch.alias("b").join(parent.alias("p"), above).select(*above, "own", apart.alias("apart"))
+    own = F.when(F.col("apart") | (F.col("own") == ""), F.col("own")).otherwise("*")
+    return (tree.join(flagged, [*above, "own"])
+            .withColumn("template", F.concat("template", F.when(F.size("segments") > level, F.concat(F.lit("/"), own)).otherwise("")))
+            .drop("apart", "own"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -70,32 +73,30 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     rows = pick(pages, "page_id", "url").select("page_id", host.alias("host"), path.alias("path"))
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), list(rules)))
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, v) for r, v in rules.items()], F.lit(None).cast("string"))
-    segments = F.split(F.regexp_replace("path", "^/", ""), "/")
-    masked = [F.coalesce(F.get(segments, F.lit(i)), F.lit("")) for i in range(DEPTH)]
-    rows = rows.withColumns({"by_rule": by_rule} | {
-        f"m{i}": F.when(m.rlike("[0-9]"), "*").otherwise(m) for i, m in enumerate(masked)})
+    masked = F.regexp_replace(F.regexp_replace("path", "^/|/$", ""), "[^/]*[0-9][^/]*", "*")
+    rows = rows.withColumns({"by_rule": by_rule, "masked": masked})
 
-    masks = [f"m{i}" for i in range(DEPTH)]
-    tree = (rows.groupBy("host", *masks)
+    tree = (rows.groupBy("host", "masked")
             .agg(F.count("by_rule").alias("labelled"), F.count_if(F.col("by_rule") == BLOCK).alias("blocked"))
-            .withColumns({f"s{i}": F.col(m) for i, m in enumerate(masks)}))
+            .withColumns({"segments": F.split("masked", "/"), "template": F.lit("")}))
     tree, _ = store(tree, "url-counts")
-    for level in range(DEPTH):
+    deepest = tree.agg(F.max(F.size("segments"))).first()[0] or 0
+    for level in range(deepest):
         tree = _merge_level(tree, level)
-    tree = tree.withColumn("template", F.concat_ws("/", F.lit(""), *[f"s{i}" for i in range(DEPTH)]))
-    tree, _ = store(tree, "url-tree")
+        if (level + 1) % LEVELS_AT_ONCE == 0 or level + 1 == deepest:
+            tree, _ = store(tree, "url-tree")
 
     n, k = tree.agg(F.sum("labelled"), F.sum("blocked")).first()
     overall = ((k or 0) + 1) / ((n or 0) + 2)
     smooth = lambda k, n, towards: (k + SMOOTHING * towards) / (n + SMOOTHING)
     # The same masked path on all hosts: what a host without labels is judged by.
-    everywhere = tree.groupBy(*masks).agg(smooth(F.sum("blocked"), F.sum("labelled"), F.lit(overall)).alias("usual"))
+    everywhere = tree.groupBy("masked").agg(smooth(F.sum("blocked"), F.sum("labelled"), F.lit(overall)).alias("usual"))
     own = tree.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
-    judged, _ = store(tree.select("host", *masks, "template").join(own, ["host", "template"]).join(everywhere, masks)
-                      .select("host", *masks, "template", smooth(F.col("k"), F.col("n"), F.col("usual")).alias("blocked_share")),
+    judged, _ = store(tree.select("host", "masked", "template").join(own, ["host", "template"]).join(everywhere, "masked")
+                      .select("host", "masked", "template", smooth(F.col("k"), F.col("n"), F.col("usual")).alias("blocked_share")),
                       "url-templates")
     judged = F.broadcast(judged) if judged.count() <= BROADCAST_TEMPLATES else judged
-    return (rows.join(judged, ["host", *masks])
+    return (rows.join(judged, ["host", "masked"])
             .select("page_id", "host", "path", "rule",
                     F.coalesce("by_rule", F.when(F.col("blocked_share") >= REJECT, BLOCK).otherwise(ALLOW)).alias("verdict"),
                     "template", "blocked_share"))
