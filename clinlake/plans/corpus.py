@@ -59,13 +59,13 @@ def distinct_versions_of(df: DataFrame, *extra: str) -> DataFrame:
     return df.dropDuplicates([*VERSION_ID, *extra])
 
 
-def parsed_versions(spark: SparkSession, base: str) -> DataFrame:
-    """The silver table of the listing in ``base``: one row per distinct version.
+def parsed_versions(spark: SparkSession, base: str, name: str = "doc_files") -> DataFrame:
+    """The silver table of a listing in ``base``: one row per distinct version.
 
     Columns: lineage, ``malformed``, ``_corrupt_record``, ``root_element``, ``root_namespace``,
     ``is_clinical``, the fields of the fact tables in ``doc`` and the whole tree in ``elements``.
     """
-    path = listing_path(base)
+    path = table_path(base, name)
     key = (spark.sparkContext.applicationId, path, _stamp(spark, path))
     with _LOCK:
         hit = _CACHE.get(key)

@@ -15,18 +15,20 @@ from clinlake.functions.text import nonempty
 from clinlake.operators.extract import patient_identifiers
 from clinlake.operators.paths import first_element_with, first_value, occurrences
 from clinlake.plans import corpus
-from clinlake.sources.landing import read_listing, table_path
 
 PROBLEM_SECTION, PLAN_SECTION = "11450-4", "18776-5"
 SECTION = "component/structuredBody/component/section"
 PLAN_ID = ["patient_id", "proc_id", "proc_id_extension"]
 
 
+def all_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Clinical versions of the listing and of the later follow-up files."""
+    return corpus.clinical(corpus.parsed_versions(spark, base).unionByName(corpus.parsed_versions(spark, base, "followup_files")))
+
+
 def _entries(spark: SparkSession, base: str, kind: str) -> DataFrame:
     """One row per ``kind`` element (``act`` or ``procedure``) directly under a section's entry."""
-    later = corpus.parse_listing(read_listing(spark, table_path(base, "followup_files")))
-    needed = [*corpus.VERSION_ID, "is_clinical", "doc"]
-    versions = corpus.clinical(corpus.parsed_versions(spark, base).select(*needed).unionByName(later.select(*needed)))
+    versions = all_documents(spark, base)
     found = F.flatten(F.transform(occurrences(F.col("doc"), SECTION), lambda s: F.transform(
         occurrences(s, f"entry/{kind}"),
         lambda e: F.struct(first_value(s, "code/@code").alias("section_code"), e.alias("e")))))
