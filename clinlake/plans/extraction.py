@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.functions.text import landing_source, strip_ws
+from clinlake.functions.text import strip_ws
 from clinlake.operators import extract as X
 from clinlake.operators.paths import occurrences
 from clinlake.operators.parse import root_element, root_namespace, CDA_NAMESPACE, CDA_ROOT

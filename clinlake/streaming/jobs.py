@@ -29,7 +29,7 @@ from clinlake.plans import ingest as I
 from clinlake.plans import tables as T
 from clinlake.session import apply_required_conf, scratch_dir
 from clinlake.sources import bronze as B
-from clinlake.sources.landing import LINEAGE, stream_listing
+from clinlake.sources.landing import stream_listing
 from clinlake.streaming import fact_tables, snapshots
 
 LISTING_FILE = "doc_files.parquet"

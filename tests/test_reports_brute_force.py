@@ -138,19 +138,17 @@ def test_active_medications_and_allergies(spark, base, obs):
     for r in obs:
         if r["data_type"] == "MEDICATIONS" and r["patient_id"] is not None:
             meds[(r["patient_id"], r["obs_code"])].append(r)
-    surely, maybe = set(), set()
+    active = set()
     for k, rows in meds.items():
         key = lambda x: (x["document_date"] is not None, x["document_date"] or dt.datetime.min,
                          x["file_modification_time"])
         top = max(key(x) for x in rows)
         latest = [(x["obs_status"] or "").strip().lower() == "active" for x in rows if key(x) == top]
-        # Rows tied on date and time (one drug listed twice in a version) may go either way.
-        if all(latest):
-            surely.add(k)
+        # Of rows tied on date and time (one drug listed twice in a version) an active one wins.
         if any(latest):
-            maybe.add(k)
+            active.add(k)
     got = {(r.patient_id, r.obs_code) for r in R.active_medications(spark, base).collect()}
-    assert surely <= got <= maybe
+    assert got == active
 
     allergy = defaultdict(list)
     for r in obs:
