@@ -231,3 +231,88 @@ def test_org_variants_and_conflicts(spark, base, headers):
     got = {(r.patient_id, r.attribute): (r["values"], r.versions)
            for r in R.patient_demographic_conflicts(spark, base).collect()}
     assert got == expected
+
+
+def test_latest_vitals_and_lab_trend(spark, base, obs):
+    vitals, labs = defaultdict(list), defaultdict(list)
+    for r in obs:
+        if r["patient_id"] is None or r["obs_date"] is None:
+            continue
+        key = (r["patient_id"], r["obs_code"])
+        if r["data_type"] == "VITAL_SIGNS" and r["section_code"] == "8716-3":
+            vitals[key].append(r)
+        if r["data_type"] == "LAB_RESULTS" and _num(r["obs_value"]) is not None:
+            labs[key].append(r)
+    columns = ["obs_name", "obs_date", "obs_value", "obs_unit"]
+    got = {(r.patient_id, r.obs_code): r for r in R.latest_vitals_per_patient(spark, base).collect()}
+    assert set(got) == set(vitals) and got
+    for key, rows in vitals.items():
+        newest = max((r["obs_date"], r["file_modification_time"]) for r in rows)
+        allowed = {tuple(r[c] for c in columns) for r in rows if (r["obs_date"], r["file_modification_time"]) == newest}
+        assert tuple(got[key][c] for c in columns) in allowed and got[key].readings == len(rows)
+    expected = set()
+    for key, rows in labs.items():
+        before = None
+        for seq, r in enumerate(sorted(rows, key=lambda r: (r["obs_date"], r["fact_key"].encode())), 1):
+            value = _num(r["obs_value"])
+            expected.add((*key, seq, r["obs_date"], value, before, None if before is None else value - before))
+            before = value
+    trend = R.lab_result_trend(spark, base).select("patient_id", "obs_code", "seq", "obs_date", "value", "previous_value", "change")
+    # The order of facts of one moment and key is settled by the key, unless several share it.
+    assert {tuple(r) for r in trend.collect()} == expected
+
+
+def test_procedure_history(spark, base):
+    per = defaultdict(list)
+    for r in T.procedures_complete_table(spark, base).collect():
+        if r.patient_id is not None and r.proc_mood == "EVN":
+            per[(r.patient_id, r.proc_code)].append(r)
+    got = {(r.patient_id, r.proc_code): tuple(r)[2:] for r in R.procedure_history(spark, base).collect()}
+    expected = {}
+    for key, rows in per.items():
+        dates = [r.proc_date for r in rows if r.proc_date is not None]
+        systems = sorted({r.proc_code_system for r in rows if r.proc_code_system is not None})
+        expected[key] = (len({r.fact_key for r in rows}), len(dates), min(dates, default=None), max(dates, default=None), systems)
+    assert got == expected and got
+
+
+def test_units_and_facts_removed_on_resend(spark, base, headers):
+    facts = [r for r in E.observations_complete_frame(spark, base).collect() if r.obs_code is not None]
+    units = defaultdict(lambda: defaultdict(int))
+    for r in facts:
+        if r.data_type == "VITAL_SIGNS" and r.obs_value is not None:  # every lab result is among them, too
+            units[r.obs_code][r.obs_unit] += 1
+    expected = {(code, unit): (n, n / sum(of.values())) for code, of in units.items() if len(of) > 1 for unit, n in of.items()}
+    got = {(r.obs_code, r.obs_unit): (r.facts, pytest.approx(r.share)) for r in R.unit_inconsistencies(spark, base).collect()}
+    assert got == expected and got
+
+    times, carried = defaultdict(list), defaultdict(set)
+    for h in headers:
+        times[h["file_path"]].append(h["file_modification_time"])
+    for r in facts:
+        if r.obs_id is not None:
+            carried[(r.file_path, r.data_type, r.obs_id, r.obs_id_extension)].add(r.file_modification_time)
+    removed = {(*fact, max(at), max(times[fact[0]])) for fact, at in carried.items() if max(times[fact[0]]) not in at}
+    found = T.facts_removed_on_resend(spark, base).drop("obs_code").collect()
+    assert {tuple(r) for r in found} == removed and len(found) == len(removed) > 0
+
+
+def test_procedures_table_by_brute_force_and_as_of(spark, base):
+    changes = [(1, r.asDict()) for r in E.procedures_reference_frame(spark, base).collect()]
+    rows = [(0, r.asDict()) for r in T.prior_procedures(spark, base).collect()] + changes
+
+    def check(table, rows):
+        best = defaultdict(list)
+        for changed, r in rows:
+            rank = (r["file_modification_time"], changed, r["data_type"] == "SURGICAL_PROCEDURE")
+            best[tuple(r[k] for k in T.PROC_KEY)].append((rank, r))
+        found = table.collect()
+        assert len(found) == len(best) > 0
+        for row in found:
+            candidates = best[tuple(row[k] for k in T.PROC_KEY)]
+            top = max(rank for rank, _ in candidates)
+            assert tuple(row) in {tuple(r[c] for c in table.columns) for rank, r in candidates if rank == top}
+
+    check(T.procedures_gold(spark, base), rows)
+    moment = T.DEFAULT_AS_OF.replace(tzinfo=None)
+    check(T.procedures_as_of(spark, base), [(c, r) for c, r in rows if r["file_modification_time"] <= moment])
