@@ -1,20 +1,24 @@
 """Text likelihood from a log-bilinear neural model and corpus-wide word counts.
 
-A word's probability is its share of the corpus times what the five words before it
-change about that.  The change is a log-bilinear model of words: vectors of the
-context words, weighted by position, add up to a prediction, whose product with the
-word's own vector, plus its bias, is the logarithm of the factor.  Noise-contrastive
-estimation learns it from every word of the training documents, against noise words
-drawn as often as they occur; probabilities learnt in this way add up to about one
-without a sum over the vocabulary.  Each task trains on the documents it reads, all
-from the same start, and each parameter is averaged by how often it was in use.
-
-No vocabulary is fixed beforehand: a word's vectors are the sum of two rows of a
-table, chosen by its hash, so that words which share one row differ in the other.
+The model changes a word's share of the corpus by what the five words before it say.
+Vectors of the context words, weighted by position, add up to a prediction; its product
+with the word's own vector, plus its bias, is the logarithm of the word's factor.
+Noise-contrastive estimation learns the factors from every word of the training
+documents, against noise words drawn as often as they occur.  Each task trains on the
+documents it reads, all from the same start, and each parameter is averaged by how often
+it was in use; so scores depend a little on how the documents are split into tasks.
+
+Shares times factors become probabilities in two steps that each add up to one
+(:class:`Vocabulary`): the word's class, then the word within it.  In every context, the
+probabilities of all known words and of one unknown word therefore add up to one.
+
+A word's vectors are the sum of two rows of a table, chosen by its hash, so that words
+which share one row differ in the other.
 
 Word counts come from all training documents.  The most frequent words, a fixed
 number, are sent to the tasks; occurrences of the rarer ones are joined with their
-counts by a shuffle.  Null texts are empty and consist of the end sign alone.
+counts by a shuffle.  Null texts are empty and consist of the end sign alone.  Repeated
+rows count and are scored as often as they occur.
 """
 
 from __future__ import annotations
@@ -39,6 +43,8 @@ STEP, GROUP, NOISE = 4096, 64, 32
 POOL, SENT_ROWS = 1 << 18, 1 << 10
 #: Words whose counts every task holds, and words counted together in a task.
 FREQUENT_WORDS, COUNTED_TOGETHER = 1 << 18, 1 << 22
+#: Words that are a class of their own, words in classes of similar ones, and the most words of such a class.
+ALONE, GROUPED, CLASS_WORDS = 256, 1 << 16, 256
 END = int(mix(np.array([77], np.uint64))[0])
 
 
@@ -85,18 +91,17 @@ class LogBilinear:
             out += shifted
         return out
 
-    def change(self, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """Natural logarithm of what the words before it do to each word's probability."""
+    def own(self, words: np.ndarray) -> np.ndarray:
+        """Each word's own vector and bias."""
+        one, two = self.rows(words)
+        return self.table[one, DIMENSIONS:] + self.table[two, DIMENSIONS:]
+
+    def guesses(self, words: np.ndarray, firsts: np.ndarray, size: int = 1 << 16) -> Iterator[np.ndarray]:
+        """What the words before each word predict, for ``size`` words at a time."""
         stream, place = _with_lead(words, firsts)
-        out = np.empty(len(words), np.float32)
-        for a in range(0, len(words), 4 * STEP):
-            part = slice(a, a + 4 * STEP)
-            one, two = self.rows(stream[a:a + 4 * STEP + CONTEXT])
-            numbers = self.table[one] + self.table[two]
-            own = numbers[CONTEXT:]
-            guess = self._guess(numbers[:, :DIMENSIONS], place[part])
-            out[part] = np.einsum("ij,ij->i", guess, own[:, DIMENSIONS:-1]) + own[:, -1]
-        return out
+        for a in range(0, len(words), size):
+            one, two = self.rows(stream[a:a + size + CONTEXT])
+            yield self._guess(self.table[one, :DIMENSIONS] + self.table[two, :DIMENSIONS], place[a:a + size])
 
     def learn(self, words: np.ndarray, firsts: np.ndarray, pool: np.ndarray, rng: np.random.Generator) -> None:
         """Learn from every word; ``pool`` holds words as often as they occur."""
@@ -144,6 +149,100 @@ class LogBilinear:
         self.table[touched] += slope
 
 
+class Vocabulary:
+    """Frequent words in classes, which turn the model's factors into probabilities.
+
+    The most frequent words are classes of their own, the next ones share classes with
+    similar words, and all others form the last class, within which each has its share.
+    A class of several words is predicted from the mean and spread of their vectors.
+    ``total`` and ``distinct`` count all words of the training documents.
+    """
+
+    def __init__(self, model: LogBilinear, words: np.ndarray, count: np.ndarray, total: int, distinct: int,
+                 alone: int = ALONE, grouped: int = GROUPED) -> None:
+        order = np.argsort(words)
+        self.model, self.words, count = model, words[order], count[order]
+        self.log_all = np.log(total + 0.5 * (distinct + 1))
+        self.log_count = np.log(count + 0.5)
+        own = model.own(self.words).astype(float)
+        own[:, -1] += self.log_count - self.log_all
+        frequent_first = np.lexsort((self.words, -count))
+        single, similar, rest = np.split(frequent_first, (alone, alone + grouped))
+        groups = _similar(similar, own[:, :-1]) if len(similar) else []
+        self.members = [own[g].T.astype(np.float32) for g in groups]
+        left = max(1 - np.exp(self.log_count[frequent_first[:alone + grouped]] - self.log_all).sum(), 0.5 / np.exp(self.log_all))
+        self.log_left = np.log(left)
+        last = _summary(own[rest]) if len(rest) else np.zeros(2 * DIMENSIONS + 1)
+        # The words at hand stand for all of the last class.
+        last[-1] += self.log_left - (np.log(np.exp(self.log_count[rest] - self.log_all).sum()) if len(rest) else 0)
+        classes = [np.column_stack((own[single, :-1], np.zeros((len(single), DIMENSIONS)), own[single, -1]))]
+        classes += [_summary(own[g])[None] for g in groups] + [last[None]]
+        self.classes = np.concatenate(classes).T.astype(np.float32)
+        self.of = np.full(len(words) + 1, self.classes.shape[1] - 1)  # words not at hand are in the last class, too
+        self.member = np.zeros(len(words) + 1, np.int64)
+        self.of[single], self.first_group = np.arange(len(single)), len(single)
+        for i, g in enumerate(groups):
+            self.of[g], self.member[g] = len(single) + i, np.arange(len(g))
+
+    def find(self, words: np.ndarray) -> np.ndarray:
+        """Place of each word in ``self.words``, or their number for words that aren't there."""
+        at = np.searchsorted(self.words, words)
+        return np.where(np.append(self.words, np.uint64(0))[at] == words, at, len(self.words))
+
+    def change(self, words: np.ndarray, firsts: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each word's probability over its share of the corpus; ``at`` as found."""
+        share = np.append(self.log_count - self.log_all, 0)[at]
+        share[self.of[at] == self.classes.shape[1] - 1] = self.log_left
+        out, a = -share, 0
+        for guess in self.model.guesses(words, firsts):
+            own, member = self.of[at[a:a + len(guess)]], self.member[at[a:a + len(guess)]]
+            out[a:a + len(guess)] += self._log_class(guess, own) + self._log_member(guess, own, member)
+            a += len(guess)
+        return out
+
+    def _log_class(self, guess: np.ndarray, own: np.ndarray, size: int = 1 << 11) -> np.ndarray:
+        out = np.empty(len(guess))
+        for a in range(0, len(guess), size):
+            part = guess[a:a + size]
+            out[a:a + size] = _log_share(np.column_stack((part, part * part)) @ self.classes[:-1] + self.classes[-1], own[a:a + size])
+        return out
+
+    def _log_member(self, guess: np.ndarray, own: np.ndarray, member: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(guess))
+        order = np.argsort(own, kind="stable")
+        cuts = np.searchsorted(own[order], np.arange(len(self.members) + 1) + self.first_group)
+        for vectors, a, b in zip(self.members, cuts[:-1], cuts[1:], strict=True):
+            if a < b:
+                here = order[a:b]
+                out[here] = _log_share(guess[here] @ vectors[:-1] + vectors[-1], member[here])
+        return out
+
+
+def _log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Logarithm of one cell's share of each row, whose cells are given as logarithms."""
+    scores -= scores.max(axis=1, keepdims=True)
+    own = scores[np.arange(len(scores)), chosen]
+    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+
+def _similar(places: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]:
+    """Groups of at most ``CLASS_WORDS`` places: halves along the axis where the vectors differ most, and so on."""
+    if len(places) <= CLASS_WORDS:
+        return [places]
+    along = vectors[places, vectors[places].var(axis=0).argmax()]
+    places = places[np.argsort(along, kind="stable")]
+    return _similar(places[:len(places) // 2], vectors) + _similar(places[len(places) // 2:], vectors)
+
+
+def _summary(own: np.ndarray) -> np.ndarray:
+    """Mean of some words' vectors, half their variance, and the logarithm of the words' sum."""
+    top = own[:, -1].max()
+    weight = np.exp(own[:, -1] - top)
+    total = weight.sum()
+    mean = weight @ own[:, :-1] / total
+    return np.concatenate((mean, weight @ np.square(own[:, :-1] - mean) / total / 2, [top + np.log(total)]))
+
+
 def _with_lead(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words after end signs, so that each has a context, and each word's place in its text."""
     place = np.arange(len(words)) - np.repeat(firsts[:-1], np.diff(firsts))
@@ -201,16 +300,17 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, sums in zip(batch.column("part").to_pylist(), batch.column("sums"), strict=True):
             total[part] = total.get(part, 0) + np.frombuffer(sums.as_buffer(), np.float32).astype(float)
-    yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())],
+    yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.int32()), pa.array([t.astype(np.float32).tobytes() for t in total.values()], pa.binary())],
                                      names=["part", "sums"])
 
 
 def _averaged(gathered: DataFrame) -> LogBilinear:
     model = LogBilinear()
-    parts = (gathered.filter("part is not null").select("part", "sums").repartition("part")
-             .mapInArrow(_add, "part int, sums binary").toArrow())
+    sums = "part int, sums binary"
+    parts = (gathered.filter("part is not null").select("part", "sums").mapInArrow(_add, sums)
+             .repartition("part").mapInArrow(_add, sums).toArrow())
     for part, sums in zip(parts["part"].to_pylist(), parts["sums"].to_pylist(), strict=True):
-        sums = np.frombuffer(sums).reshape(-1, model.table.shape[1] + 1)
+        sums = np.frombuffer(sums, np.float32).reshape(-1, model.table.shape[1] + 1)
         used = np.flatnonzero(sums[:, -1])
         model.table[part * SENT_ROWS + used] = sums[used, :-1] / sums[used, -1:]
     return model
@@ -223,22 +323,22 @@ def _score(sent):
     names = [part.split()[0] for part in _SCORED.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequent, count = sent.value
-        log_count = np.log10(count + 0.5)
+        vocabulary = sent.value
+        log_count = np.append(vocabulary.log_count, 0) / np.log(10)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for block in blocks(batch.column("text")):
                 words, firsts = word_stream(block)
-                change = model.change(words, firsts) / np.log(10)
-                at = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
-                known = frequent[at] == words if len(frequent) else np.zeros(len(words), bool)
+                at = vocabulary.find(words)
+                known = at < len(vocabulary.words)
+                change = vocabulary.change(words, firsts, at) / np.log(10)
                 sums = lambda x: np.add.reduceat(x, firsts[:-1])
                 own = row + np.arange(block.n)
                 ids = batch.column("doc_id").slice(block.first, block.n)
                 none = pa.nulls(block.n, pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own), ids, pa.array(np.diff(firsts)), pa.array(sums(known.astype(np.int64))),
-                     pa.array(sums(np.where(known, log_count[at], 0) if len(frequent) else np.zeros(len(words)))),
+                     pa.array(sums(log_count[at])),
                      pa.array(sums(change)), none, none], names=names)
                 rare = np.flatnonzero(~known)
                 if len(rare):
@@ -274,9 +374,8 @@ def text_likelihood(docs: DataFrame, learn_from: Column) -> DataFrame:
             break
         least = step
     frequent = counts.filter(level >= least).select("word", "n").toArrow()
-    words = frequent["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    sent = spark.sparkContext.broadcast((model, words[order], frequent["n"].to_numpy()[order]))
+    vocabulary = Vocabulary(model, frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), total, distinct)
+    sent = spark.sparkContext.broadcast(vocabulary)
     scored, _ = store(rows.mapInArrow(_score(sent), _SCORED), "word-scores")
 
     rare = (scored.filter("word is not null").select("row", "word")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from clinlake.llm import language_model
@@ -19,3 +20,21 @@ def test_words_with_the_same_ending_are_told_apart(spark):
     got = {r.doc_id: r for r in language_model.text_likelihood(docs, F.col("doc_id") > 2).filter("doc_id < 3").collect()}
     assert abs(got[1].base_score - got[2].base_score) < 1e-6
     assert got[1].score > got[2].score + 5
+
+
+def test_probabilities_of_all_words_add_up_to_one():
+    # Random word hashes and parameters; some words alone, some in classes, some only counted, one unknown.
+    rng = np.random.default_rng(2)
+    model = language_model.LogBilinear()
+    model.table += rng.normal(0, 0.5, model.table.shape).astype(np.float32)
+    words = rng.integers(1, 1 << 62, 1500).astype(np.uint64)
+    count = rng.integers(1, 500, 1500)
+    held = count > 20
+    vocabulary = language_model.Vocabulary(model, words[held], count[held], count.sum(), 1500, alone=20, grouped=900)
+    shares = np.append(count + 0.5, 0.5) / (count.sum() + 0.5 * 1501)
+    for _ in range(5):
+        before = rng.choice(words, 6)
+        texts = np.column_stack((np.tile(before, (1501, 1)), np.append(words, np.uint64(5)))).ravel()
+        change = vocabulary.change(texts, np.arange(0, len(texts) + 1, 7), vocabulary.find(texts))[6::7]
+        assert abs((shares * np.exp(change)).sum() - 1) < 1e-4
+        assert np.abs(change).max() > 0.5
