@@ -14,6 +14,10 @@ converted too, under their name or as ``unknown``.  A status that FHIR has no wo
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,17 +53,20 @@ def _named(value: Column, names: dict[str, str], other: Column | str) -> Column:
     return F.coalesce(F.try_element_at(pairs, value), other if isinstance(other, Column) else F.lit(other))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _object(**fields: Column) -> Column:
     """A struct of the fields, NULL when all of them are: FHIR has no empty objects."""
-    some = F.lit(False)
-    for value in fields.values():
-        some = some | value.isNotNull()
-    return F.when(some, F.struct(*[value.alias(name) for name, value in fields.items()]))
+    whole = F.struct(*[value.alias(name) for name, value in fields.items()])
+    return _with(whole, lambda s: F.when(reduce(or_, [s[name].isNotNull() for name in fields]), s))
 
 
 def _list(items: Column) -> Column:
     """The array, NULL when it is empty: FHIR has no empty lists."""
-    return F.when(F.size(items) > 0, items)
+    return _with(items, lambda all_items: F.when(F.size(all_items) > 0, all_items))
 
 
 def stable_id(*parts: Column | str) -> Column:
@@ -70,20 +77,24 @@ def stable_id(*parts: Column | str) -> Column:
 
 def fhir_time(text: Column) -> Column:
     """HL7 time text as a FHIR date or instant of the same precision; NULL where it is no time."""
-    at, digits = hl7_timestamp(text), hl7_precision(text)
-    return F.when(at.isNotNull(), F.when(digits >= 12, F.date_format(at, "yyyy-MM-dd'T'HH:mm:ss'Z'"))
-                  .when(digits >= 8, F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)))
-                  .when(digits >= 6, F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2)))
-                  .otherwise(F.substring(text, 1, 4)))
+    def written(t: Column) -> Column:
+        digits = hl7_precision(t)
+        date = F.concat_ws("-", F.substring(t, 1, 4), F.when(digits >= 6, F.substring(t, 5, 2)), F.when(digits >= 8, F.substring(t, 7, 2)))
+        return _with(hl7_timestamp(t), lambda at: F.when(
+            at.isNotNull(), F.when(digits >= 12, F.date_format(at, "yyyy-MM-dd'T'HH:mm:ss'Z'")).otherwise(date)))
+    return _with(text, written)
 
 
 def _concept(codes: Column) -> Column:
     """A coded concept from a repeatable code element: its first code, and always a text."""
-    chosen = F.coalesce(first_element_with(codes, "@code"), first_element_with(codes, "@displayName"))
-    code, name, system = (nonempty(chosen[part]) for part in ("_code", "_displayName", "_codeSystem"))
-    system = _named(system, CODE_SYSTEMS, F.when(system.rlike(r"^[0-2](\.[0-9]+)+$"), F.concat(F.lit("urn:oid:"), system)))
-    coding = F.when(code.isNotNull(), F.array(F.struct(system.alias("system"), code.alias("code"), name.alias("display"))))
-    return F.struct(coding.alias("coding"), F.coalesce(name, code, F.lit("unknown")).alias("text"))
+    def concept(parts: Column) -> Column:
+        code, name, system = parts["code"], parts["name"], parts["system"]
+        system = _named(system, CODE_SYSTEMS, F.when(system.rlike(r"^[0-2](\.[0-9]+)+$"), F.concat(F.lit("urn:oid:"), system)))
+        coding = F.when(code.isNotNull(), F.array(F.struct(system.alias("system"), code.alias("code"), name.alias("display"))))
+        return F.struct(coding.alias("coding"), F.coalesce(name, code, F.lit("unknown")).alias("text"))
+    chosen = _with(codes, lambda all_codes: F.coalesce(first_element_with(all_codes, "@code"), first_element_with(all_codes, "@displayName")))
+    return _with(_with(chosen, lambda c: F.struct(nonempty(c["_code"]).alias("code"), nonempty(c["_displayName"]).alias("name"),
+                                                  nonempty(c["_codeSystem"]).alias("system"))), concept)
 
 
 def _status_concept(system: str, code: Column) -> Column:
@@ -117,19 +128,19 @@ def _period(act: Column) -> Column:
 
 
 def _quantity(amount: Column) -> Column:
-    return F.when(plain_decimal(amount["_value"]).isNotNull(),
-                  F.struct(plain_decimal(amount["_value"]).alias("value"), nonempty(amount["_unit"]).alias("unit")))
+    number = F.struct(plain_decimal(amount["_value"]).alias("value"), nonempty(amount["_unit"]).alias("unit"))
+    return _with(number, lambda n: F.when(n["value"].isNotNull(), n))
 
 
 def _observation(own_id: Column, o: Column, section_code: Column) -> Column:
-    value = F.coalesce(first_element_with(o["value"], "@value"), F.get(o["value"], 0))
-    words = F.coalesce(*[nonempty(value[part]) for part in ("_value", "_displayName", "_code", "_text")])
+    value = _with(F.coalesce(first_element_with(o["value"], "@value"), F.get(o["value"], 0)), lambda v: F.struct(
+        _quantity(v).alias("number"), F.coalesce(*[nonempty(v[part]) for part in ("_value", "_displayName", "_code", "_text")]).alias("words")))
     category = (F.when(section_code.isin(*LAB_SECTIONS), "laboratory").when(section_code == VITAL_SIGNS_SECTION, "vital-signs"))
-    return _resource(
+    return _with(value, lambda v: _resource(
         "Observation", own_id, identifier=_identifiers(o["id"]), status=_named(_status(o), OBSERVATION_STATUS, "unknown"),
         category=F.when(category.isNotNull(), F.array(_status_concept("observation-category", category))),
         code=_concept(o["code"]), subject=_reference(F.col("patient_key")), effectiveDateTime=fhir_time(first_value(o, "effectiveTime/@value")),
-        valueQuantity=_quantity(value), valueString=F.when(_quantity(value).isNull(), words))
+        valueQuantity=v["number"], valueString=F.when(v["number"].isNull(), v["words"])))
 
 
 def _medication(own_id: Column, m: Column) -> Column:
@@ -174,7 +185,7 @@ def _section_resources(section: Column, place: Column) -> Column:
     code = first_value(section, "code/@code")
 
     def each(items: Column, kind: str, build) -> Column:
-        return F.transform(items, lambda item, i: build(stable_id(kind, F.col("file_path"), place, i), item))
+        return F.transform(items, lambda item, i: _with(stable_id(kind, F.col("file_path"), place, i), lambda own: build(own, item)))
 
     related = F.flatten(F.transform(occurrences(section, "entry/act"), lambda act: F.transform(
         occurrences(act, "entryRelationship/observation"), lambda o: F.struct(act.alias("act"), o.alias("observation")))))
