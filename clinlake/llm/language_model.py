@@ -360,6 +360,8 @@ def text_likelihood(docs: DataFrame, learn_from: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     bound_batches(spark)
+    # A task has one core: more threads for its matrix products would only wait for each other.
+    spark.sparkContext.environment["OPENBLAS_NUM_THREADS"] = "1"
     rows = pick(docs, "doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
     gathered, _ = store(rows.filter(learn_from).select("text").mapInArrow(_gather, _GATHERED), "word-counts")
     counts, _ = store(gathered.filter("word is not null").groupBy("word")
