@@ -84,6 +84,12 @@ def test_repeated_rows_leave_one(spark):
     assert sorted(map(str, map(tuple, left.collect()))) == ["(1, 'other')", "(1, 'same')", "(None, 'x')"]
 
 
+def test_copies_that_fill_several_batches(spark):
+    rows = spark.range(20_000).selectExpr("id as doc_id", "if(id < 5, 'rare ' || id, 'common') as text")
+    got = exact_dedup.exact_duplicates(rows).groupBy("keep_id", "group_size").count()
+    assert {tuple(r) for r in got.collect()} == {(i, 1, 1) for i in range(5)} | {(5, 19_995, 19_995)}
+
+
 def test_repeated_passages(docs, no_docs, texts):
     seen = set()
     got = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs).collect()}
