@@ -87,3 +87,25 @@ def test_fact_stream_matches_batch_refresh(spark, odd_dir, landing):
         merged = fact_tables.current_table(spark, table_root, kind)
         assert sorted(merged.collect(), key=repr) == sorted(streamed.collect(), key=repr)
         assert len(snapshots.committed_versions(spark, f"{table_root}/states")) == 2
+
+
+@pytest.fixture(scope="module")
+def tables_in_parts(tiny_dir):
+    """The same tables, each a folder of three files instead of one file."""
+    root = tempfile.mkdtemp(prefix="clinlake-parts-")
+    for name in ("doc_files", "prior_observations", "prior_procedures"):
+        table = pq.read_table(f"{tiny_dir}/{name}.parquet")
+        os.makedirs(f"{root}/{name}.parquet")
+        size = -(-table.num_rows // 3)
+        for i in range(3):
+            pq.write_table(table.slice(i * size, size), f"{root}/{name}.parquet/part-{i}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("job", [
+    S.arrivals_per_hour_stream,
+])
+def test_streams_read_tables_in_parts(spark, tiny_dir, tables_in_parts, job):
+    rows = lambda base: sorted(
+        job(spark, base).drop("load_datetime", "bz_load_datetime", "insert_date").collect(), key=repr)
+    assert rows(tiny_dir) == rows(tables_in_parts) != []
