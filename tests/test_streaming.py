@@ -105,6 +105,7 @@ def tables_in_parts(tiny_dir):
 @pytest.mark.parametrize("job", [
     S.arrivals_per_hour_stream,
     S.bronze_ingest_stream,
+    S.malformed_rate_stream,
 ])
 def test_streams_read_tables_in_parts(spark, tiny_dir, tables_in_parts, job):
     rows = lambda base: sorted(
