@@ -107,6 +107,7 @@ def tables_in_parts(tiny_dir):
     S.bronze_ingest_stream,
     S.malformed_rate_stream,
     S.observations_gold_stream,
+    S.procedures_gold_stream,
 ])
 def test_streams_read_tables_in_parts(spark, tiny_dir, tables_in_parts, job):
     rows = lambda base: sorted(
