@@ -108,6 +108,7 @@ def tables_in_parts(tiny_dir):
     S.malformed_rate_stream,
     S.observations_gold_stream,
     S.procedures_gold_stream,
+    S.silver_parse_stream,
 ])
 def test_streams_read_tables_in_parts(spark, tiny_dir, tables_in_parts, job):
     rows = lambda base: sorted(
