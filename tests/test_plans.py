@@ -4,7 +4,7 @@ and partial top-1 before the upsert's shuffle."""
 from __future__ import annotations
 
 from clinlake.operators import extract as X
-from clinlake.plans import corpus
+from clinlake.plans import corpus, extraction
 from clinlake.plans import facts as FX
 from clinlake.plans import tables as T
 
@@ -27,6 +27,14 @@ def test_fact_extraction_stays_in_the_jvm_and_does_not_shuffle(spark, small_dir)
     assert "Generate" in plan
 
 
+def test_fact_frames_do_not_shuffle_facts(spark, small_dir):
+    parsed = corpus.parsed_versions(spark, small_dir)
+    for facts, mode in ((FX.observation_facts, X.REFERENCE), (FX.procedure_facts, X.COMPLETE)):
+        frame = extraction._with_hash(parsed, facts, mode)
+        assert "Exchange" not in _plan(frame)
+        assert frame.count() == frame.dropDuplicates([*corpus.VERSION_ID, "data_type", "fact_position"]).count() > 0
+
+
 def test_header_reads_only_header_branches(spark, small_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     parsed = corpus.parsed_versions(spark, small_dir)
