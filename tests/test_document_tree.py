@@ -5,13 +5,16 @@ from __future__ import annotations
 import base64
 import json
 import re
+import tracemalloc
 from hashlib import sha256
 from xml.etree import ElementTree
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clinlake.operators.parse import to_silver
+from clinlake.operators import tree
 from clinlake.operators.tree import elements, tree_json
 from clinlake.plans import corpus, documents
 from clinlake.sources.bronze import listed_versions
@@ -94,3 +97,14 @@ def test_bronze_finds_repeats_without_shuffling_text(spark, odd_dir):
     key = ["file_path", "file_modification_time", "value"]
     listed = spark.read.parquet(path)
     assert listed.count() > versions.count() == listed.select(*key).distinct().count() == versions.select(*key).distinct().count()
+
+
+def test_memory_of_trees_does_not_grow_with_the_batch():
+    def peak(documents: int) -> int:
+        texts = pa.array(["<a>" + "<b c='1'>word</b>" * 20_000 + "</a>"] * documents)
+        tracemalloc.start()
+        tree._trees(texts)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+    assert peak(16) < 1.5 * peak(4)
