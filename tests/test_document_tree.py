@@ -108,3 +108,9 @@ def test_memory_of_trees_does_not_grow_with_the_batch():
         tracemalloc.stop()
         return most
     assert peak(16) < 1.5 * peak(4)
+
+
+def test_trees_of_a_batch_are_those_of_its_documents():
+    texts = [None, "<a/>", "<a>" + "<b c='1'>word</b>" * 70_000 + "</a>", "<x>1<y/>2</x>", None]
+    assert tree._trees(pa.array(texts)).to_pylist() == [
+        tree._trees(pa.array([t], pa.string())).to_pylist()[0] for t in texts]
