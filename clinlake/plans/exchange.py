@@ -261,4 +261,4 @@ def to_bundles(documents: DataFrame) -> DataFrame:
 
 def fhir_bundles(spark: SparkSession, base: str) -> DataFrame:
     """Every clinical document version as a FHIR R4 document bundle."""
-    return to_bundles(corpus.clinical(corpus.parsed_versions(spark, base)))
+    return to_bundles(corpus.clinical(corpus.typed_versions(spark, base)))

@@ -23,7 +23,7 @@ PLAN_ID = ["patient_id", "proc_id", "proc_id_extension"]
 
 def all_documents(spark: SparkSession, base: str) -> DataFrame:
     """Clinical versions of the listing and of the later follow-up files."""
-    return corpus.clinical(corpus.parsed_versions(spark, base).unionByName(corpus.parsed_versions(spark, base, "followup_files")))
+    return corpus.clinical(corpus.typed_versions(spark, base).unionByName(corpus.typed_versions(spark, base, "followup_files")))
 
 
 def _entries(spark: SparkSession, base: str, kind: str) -> DataFrame:

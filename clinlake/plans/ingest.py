@@ -120,7 +120,7 @@ def ingest_quality_report(spark: SparkSession, base: str) -> DataFrame:
     listed = raw.groupBy("source").agg(F.count(F.lit(1)).alias("listed_rows"),
                                        F.count_distinct("file_path").alias("paths"))
     parsed = corpus.distinct_versions_of(
-        corpus.parsed_versions(spark, base).select(
+        corpus.typed_versions(spark, base).select(
             *E.VERSION_ID, "file_size", "malformed", "is_clinical",
             (F.length(F.col(CORRUPT_FIELD)) == 0).alias("is_empty"))
     ).withColumn("source", landing_source("file_path"))
@@ -173,7 +173,7 @@ def duplicate_file_contents(spark: SparkSession, base: str) -> DataFrame:
 
 def published_quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     """Versions and bytes per load day and outcome: malformed, foreign, no_facts, with_facts."""
-    parsed = corpus.distinct_versions_of(corpus.parsed_versions(spark, base).select(
+    parsed = corpus.distinct_versions_of(corpus.typed_versions(spark, base).select(
         *E.VERSION_ID, "file_size", "malformed", "is_clinical"))
     facts = (E.version_fact_counts(spark, base).groupBy(*E.VERSION_ID)
              .agg(F.sum("reference_facts").alias("reference_facts")))

@@ -55,7 +55,7 @@ def link_identifiers(versions: DataFrame) -> DataFrame:
 
 def patient_record_linkage(spark: SparkSession, base: str) -> DataFrame:
     """Link patient identifiers of different organisations that belong to one person."""
-    versions = _identifier_versions(corpus.parsed_versions(spark, base))
+    versions = _identifier_versions(corpus.typed_versions(spark, base))
     return link_identifiers(versions)
 
 

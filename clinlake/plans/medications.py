@@ -33,7 +33,7 @@ def medication_times(documents: DataFrame) -> DataFrame:
 def medication_periods(spark: SparkSession, base: str) -> DataFrame:
     """Start, end and dosing interval of each current medication; facts that tie for a key all count."""
     facts = latest_with_ties(T.coded_observations(spark, base), T.COMPLETE_KEY, T.complete_order(T.COMPLETE_OBS_ORDER))
-    times = medication_times(corpus.clinical(corpus.parsed_versions(spark, base)))
+    times = medication_times(corpus.clinical(corpus.typed_versions(spark, base)))
     return (facts.filter(F.col("data_type") == X.MEDICATIONS).withColumn("dose", F.col("obs_value"))
             .join(times, [*corpus.VERSION_ID, "fact_position"]).select(*OUTPUT).distinct())
 

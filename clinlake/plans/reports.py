@@ -295,7 +295,7 @@ def delivery_lag_profile(spark: SparkSession, base: str) -> DataFrame:
 def resent_documents(spark: SparkSession, base: str) -> DataFrame:
     """Files delivered in two or more versions: time span and fact counts first and last."""
     parsed = corpus.distinct_versions_of(
-        corpus.parsed_versions(spark, base).select(*E.VERSION_ID))
+        corpus.typed_versions(spark, base).select(*E.VERSION_ID))
     facts = (E.version_fact_counts(spark, base).groupBy(*E.VERSION_ID)
              .agg(F.sum("complete_facts").alias("facts")))
     versions = (parsed.select(*E.VERSION_ID).join(facts, E.VERSION_ID, "left")

@@ -53,3 +53,14 @@ def test_upsert_limits_each_key_before_the_shuffle(spark, small_dir):
     assert first_limit >= 0
     # The partial limit sits below (after, in the printed tree) the exchange.
     assert plan.rfind("WindowGroupLimit") > plan.find("Exchange hashpartitioning")
+
+
+def test_jobs_on_typed_fields_build_no_whole_trees(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(corpus, "_CACHE", {})
+    typed = extraction.document_fact_counts(spark, small_dir)
+    assert typed.count() > 0
+    assert not [f for f in corpus._CACHE.values() if "elements" in f.columns]
+    # Jobs on whole trees still find them, and typed fields are then read from the same table.
+    silver = corpus.parsed_versions(spark, small_dir)
+    assert "elements" in silver.columns
+    assert corpus.typed_versions(spark, small_dir) is silver
