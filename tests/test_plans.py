@@ -63,4 +63,5 @@ def test_jobs_on_typed_fields_build_no_whole_trees(spark, small_dir, monkeypatch
     # Jobs on whole trees still find them, and typed fields are then read from the same table.
     silver = corpus.parsed_versions(spark, small_dir)
     assert "elements" in silver.columns
-    assert corpus.typed_versions(spark, small_dir) is silver
+    typed = corpus.typed_versions(spark, small_dir)
+    assert typed.inputFiles() == silver.inputFiles() and "elements" not in typed.columns
