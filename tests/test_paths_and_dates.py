@@ -7,7 +7,9 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from clinlake.operators import paths as P
 from clinlake.plans import extraction as E
 from clinlake.plans import inventory
 from tests import cda_oracle as O
@@ -123,3 +125,14 @@ def test_path_inventory_counts(spark, small_dir):
            for x in inventory.xml_path_inventory(spark, small_dir).collect()}
     assert got == {k: (documents[k], nodes[k]) for k in nodes}
     assert any(p.endswith("/@type") or p.endswith("/@xsi:type") for _, p in got)
+
+
+def test_exact_value_grows_with_the_path_only(spark):
+    short, long_ = (str(P.exact_value(F.col("d"), path + "/@h")) for path in ("a/b/c", "a/b/c/d/e/f"))
+    assert long_.count("size(") == 6 and len(long_) < 5 * len(short)
+
+
+def test_first_value_looks_past_empty_occurrences(spark):
+    row = spark.range(1).select(F.from_json(F.lit('{"a": [{"b": null}, {"b": [{"_c": " "}, {"_c": " x "}]}]}'),
+                                            "a array<struct<b: array<struct<_c: string>>>>").alias("d"))
+    assert row.select(P.first_value(F.col("d"), "a/b/@c")).first()[0] == "x"
