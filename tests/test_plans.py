@@ -3,6 +3,8 @@ and partial top-1 before the upsert's shuffle."""
 
 from __future__ import annotations
 
+import re
+
 from clinlake.operators import extract as X
 from clinlake.plans import corpus, extraction
 from clinlake.plans import facts as FX
@@ -65,3 +67,10 @@ def test_jobs_on_typed_fields_build_no_whole_trees(spark, small_dir, monkeypatch
     assert "elements" in silver.columns
     typed = corpus.typed_versions(spark, small_dir)
     assert typed.inputFiles() == silver.inputFiles() and "elements" not in typed.columns
+
+
+def test_fact_rows_are_finished_in_methods_that_java_compiles(spark, tiny_dir):
+    facts = FX.observation_facts(corpus.typed_versions(spark, tiny_dir), with_header=True)
+    plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(facts._jdf.queryExecution(), "codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+    assert sizes and max(sizes) < 8000  # longer methods are interpreted
