@@ -93,3 +93,20 @@ def test_changed_documents_east_of_utc(spark):
     finally:
         os.environ["TZ"] = zone
         time.tzset()
+
+
+def test_many_small_files_share_tasks_and_are_listed_once(spark):
+    folder = tempfile.mkdtemp(prefix="clinlake-many-")
+    for i in range(600):
+        _write(folder, f"{i}.xml", f"<a>{i}</a>", 1_700_000_000 + i)
+    with open(os.path.join(folder, "latin.xml"), "wb") as file:
+        file.write("<a>é</a>".encode("latin-1"))  # made up for the test: not UTF-8
+    none = spark.createDataFrame([], "file_path string, file_modification_time timestamp")
+    changed = L.changed_documents(spark, folder, none)
+    assert changed.count() == 601
+    assert changed.rdd.getNumPartitions() <= 5 * spark.sparkContext.defaultParallelism
+    as_bytes = lambda df: {(r.file_name, bytes(r.v)) for r in df.select("file_name", F.col("value").cast("binary").alias("v")).collect()}
+    assert as_bytes(changed) == as_bytes(L.read_documents(spark, folder))
+    # Of the files as new as the oldest change, those already held are left out.
+    held = changed.filter("file_name != '300.xml'")
+    assert [r.value for r in L.changed_documents(spark, folder, held).collect()] == ["<a>300</a>"]
