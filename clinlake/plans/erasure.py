@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators.extract import patient_identifiers
+from clinlake.operators.extract import COMPLETE, finish_columns, header_columns, patient_identifiers
 from clinlake.operators.parse import to_silver
 from clinlake.operators.upsert import latest_by_key
 from clinlake.plans import corpus
@@ -31,6 +31,9 @@ GOLD = {
     "procedures_gold_complete": (FX.procedures_union_complete, T.COMPLETE_PROC_ORDER, T.PROC_COMPLETE_COLS),
 }
 
+#: The part of a fact's key that all facts of a document share.
+DOCUMENT_KEY = [k for k in T.COMPLETE_KEY if k != "fact_key"]
+
 
 def version_digest(content_hash: Column) -> Column:
     """One digest for a file version, which tells nothing of its path or text."""
@@ -77,11 +80,27 @@ def versions_of(silver: DataFrame, patient_ids: list[str]) -> DataFrame:
     return named.unionByName(broken.select(*corpus.VERSION_ID)).distinct()
 
 
-def without(rows: DataFrame, erased: DataFrame, content_hash: Column) -> DataFrame:
-    """``rows`` of file versions that are not in the log ``erased`` of digests."""
+def without(rows: DataFrame, erased: DataFrame, content_hash: Column, how: str = "left_anti") -> DataFrame:
+    """``rows`` of file versions that are not in the log ``erased`` of digests (with ``left_semi``, those that are)."""
     log = erased.select(F.col("version_sha256").alias("_version")).distinct()
     log = F.broadcast(log) if log.count() <= B.BROADCAST_PLACES else log
-    return rows.join(log, version_digest(content_hash) == F.col("_version"), "left_anti")
+    return rows.join(log, version_digest(content_hash) == F.col("_version"), how)
+
+
+def _same(keys: list[str]) -> list[Column]:
+    return [F.col(k).eqNullSafe(F.col(f"gone_{k}")) for k in keys]
+
+
+def _with_document_key(silver: DataFrame) -> DataFrame:
+    header = header_columns(F.col("doc"), COMPLETE)
+    rows = corpus.clinical(silver).select(*silver.columns, *[header[k].alias(k) for k in DOCUMENT_KEY])
+    return finish_columns(rows, COMPLETE, silver.columns)
+
+
+def sharing_keys(kept: DataFrame, erased: DataFrame, few: bool) -> DataFrame:
+    """The documents of ``kept`` whose facts may have the key of an erased one; ``few`` erased ones are sent to them."""
+    gone = _with_document_key(erased).select(*[F.col(k).alias(f"gone_{k}") for k in DOCUMENT_KEY]).distinct()
+    return _with_document_key(kept).join(F.broadcast(gone) if few else gone, _same(DOCUMENT_KEY), "left_semi").drop(*DOCUMENT_KEY)
 
 
 def erase(spark: SparkSession, old: str, new: str, patient_ids: list[str]) -> None:
@@ -97,11 +116,12 @@ def erase(spark: SparkSession, old: str, new: str, patient_ids: list[str]) -> No
     without(read(BRONZE), log, F.sha2("value", 256)).write.parquet(f"{new}/{BRONZE}")
     without(silver, log, F.col("content_hash")).write.parquet(f"{new}/{SILVER}")
     kept = spark.read.parquet(f"{new}/{SILVER}")
-    erased = silver.join(gone, corpus.VERSION_ID, "left_semi")
+    erased = without(silver, log, F.col("content_hash"), "left_semi")
+    alike = sharing_keys(kept, erased, log.count() <= B.BROADCAST_PLACES)
     for name in GOLD:
         keys = _facts(erased, name).select(*[F.col(k).alias(f"gone_{k}") for k in T.COMPLETE_KEY]).distinct()
-        same = [F.col(k).eqNullSafe(F.col(f"gone_{k}")) for k in T.COMPLETE_KEY]
-        again = _latest(_facts(kept, name).join(keys, same, "left_semi"), name)
+        same = _same(T.COMPLETE_KEY)
+        again = _latest(_facts(alike, name).join(keys, same, "left_semi"), name)
         read(name).join(keys, same, "left_anti").unionByName(again).write.parquet(f"{new}/{name}")
     changes = read(f"{BRONZE}_changes")
     commit = (changes.agg(F.max("commit_version")).first()[0] or 0) + 1
