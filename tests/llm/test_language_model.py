@@ -38,3 +38,25 @@ def test_probabilities_of_all_words_add_up_to_one():
         change = vocabulary.change(texts, np.arange(0, len(texts) + 1, 7), vocabulary.find(texts))[6::7]
         assert abs((shares * np.exp(change)).sum() - 1) < 1e-4
         assert np.abs(change).max() > 0.5
+
+
+def test_shares_are_right_however_large_or_small_the_cells_are():
+    # Random rows, shifted so far that plain sums of the cells would be infinite or nothing.
+    rng = np.random.default_rng(3)
+    shift = np.array([0, 60, 300, -60, -300, 0], np.float32)
+    rows = np.column_stack((rng.normal(0, 1, (6, 4)), shift)).astype(np.float32)
+    vectors = np.concatenate((rng.normal(0, 1, (4, 50)), np.ones((1, 50)))).astype(np.float32)
+    chosen = rng.integers(0, 50, 6)
+    exact = rows[:, :4].astype(float) @ vectors[:4]
+    want = exact[np.arange(6), chosen] - np.log(np.exp(exact).sum(axis=1))
+    assert np.abs(language_model._log_share(rows, vectors, chosen) - want).max() < 1e-3
+
+
+def test_rows_of_keys_that_few_share_are_added_up():
+    rng = np.random.default_rng(4)
+    key = rng.permutation(np.concatenate((np.arange(40), [3, 3, 7, 39])))
+    values = rng.normal(0, 1, (44, 5)).astype(np.float32)
+    want = np.zeros((40, 5))
+    for k, v in zip(key, values, strict=True):
+        want[k] += v
+    assert np.abs(language_model._sums_of_few(values, key, 40) - want).max() < 1e-5
